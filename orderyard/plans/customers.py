@@ -235,3 +235,74 @@ def customer_sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = spark.read.schema(DIMENSION_SCHEMA).parquet(
         customer_dimension(spark, data_dir))
     return sales_by_state(dim, read_table(spark, data_dir, "order_txns"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+_STATE_CASE = "CASE city " + " ".join(
+    f"WHEN '{city}' THEN '{state}'" for city, state in CITY_STATES.items()) \
+    + f" ELSE '{UNKNOWN_STATE}' END"
+
+# Parsed customer lines (five fields, integer id, numeric credit).
+PARSED_CUSTOMERS_SQL = r"""
+WITH split AS (
+  SELECT file_name, line_no, string_split(line, '|') AS f FROM customer_lines),
+parsed AS (
+  SELECT file_name, line_no,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+')
+              THEN TRY_CAST(f[1] AS INTEGER) END AS id,
+         f[2] AS name, f[3] AS city, f[4] AS country,
+         CASE WHEN regexp_full_match(f[5], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN TRY_CAST(f[5] AS DOUBLE) END AS credit,
+         len(f) AS n
+  FROM split),
+records AS (
+  SELECT DISTINCT id, name, city, country, credit FROM parsed
+  WHERE n = 5 AND id IS NOT NULL AND credit IS NOT NULL)
+"""
+
+CLEAN_CUSTOMERS_SQL = PARSED_CUSTOMERS_SQL + f""",
+clean AS (
+  SELECT id, name, city, {_STATE_CASE} AS state, country, credit
+  FROM records WHERE country = 'USA')
+"""
+
+CUSTOMER_CLEANSING_SQL = CLEAN_CUSTOMERS_SQL + "SELECT * FROM clean"
+
+CUSTOMER_COUNT_BY_COUNTRY_SQL = PARSED_CUSTOMERS_SQL + """
+SELECT country, count(*) AS cnt FROM records GROUP BY country"""
+
+CUSTOMER_CREDIT_STATS_SQL = CLEAN_CUSTOMERS_SQL + """
+SELECT sum(credit) AS total, count(*) AS cnt, sum(credit) / count(*) AS mean
+FROM clean"""
+
+CUSTOMER_NAMES_BY_INITIAL_SQL = CLEAN_CUSTOMERS_SQL + """
+SELECT substring(name, 1, 1) AS initial, list_sort(list(name)) AS names
+FROM clean WHERE length(name) > 0 GROUP BY initial"""
+
+CUSTOMER_COUNT_BY_STATE_SQL = CLEAN_CUSTOMERS_SQL + """
+SELECT state, count(*) AS cnt FROM clean GROUP BY state"""
+
+CUSTOMER_NAMES_BY_STATE_SQL = CLEAN_CUSTOMERS_SQL + """
+SELECT state, list_sort(list(name)) AS names FROM clean GROUP BY state"""
+
+CUSTOMER_DIMENSION_SQL = PARSED_CUSTOMERS_SQL + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id
+                               ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM parsed WHERE n = 5 AND id IS NOT NULL AND credit IS NOT NULL)
+SELECT id, name, city, {_STATE_CASE} AS state, country, credit
+FROM ranked WHERE rn = 1"""
+
+CUSTOMER_SALES_BY_STATE_SQL = PARSED_CUSTOMERS_SQL + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id
+                               ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM parsed WHERE n = 5 AND id IS NOT NULL AND credit IS NOT NULL),
+dim AS (SELECT id, {_STATE_CASE} AS state FROM ranked WHERE rn = 1),
+txns AS (SELECT DISTINCT * FROM order_txns)
+SELECT d.state, count(DISTINCT t.cust_id) AS customers, count(*) AS txns,
+       sum(t.amt) AS amt
+FROM txns t LEFT JOIN dim d ON d.id = t.cust_id
+GROUP BY d.state"""

@@ -318,3 +318,82 @@ def emp_json_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = spark.read.json(out)
     return loaded.select(*[c if c in loaded.columns
                            else F.lit(None).alias(c) for c in JSON_COLUMNS])
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+EMPLOYEES_SQL = """
+SELECT id, name, salary, mgr, tax, address, dept_id, bday FROM employees"""
+
+EMP_DEPT_INNER_JOIN_SQL = """
+SELECT e.id, e.name, e.dept_id, d.dept_name
+FROM employees e JOIN departments d ON d.dept_id = e.dept_id"""
+
+EMP_DEPT_LEFT_JOIN_SQL = """
+SELECT e.id, e.name, e.dept_id, d.dept_name
+FROM employees e LEFT JOIN departments d ON d.dept_id = e.dept_id"""
+
+EMP_DEPT_RIGHT_JOIN_SQL = """
+SELECT e.id, e.name, d.dept_id, d.dept_name
+FROM employees e RIGHT JOIN departments d ON d.dept_id = e.dept_id"""
+
+EMP_DEPT_COGROUP_SQL = """
+WITH e AS (SELECT dept_id, list_sort(list(name)) AS names
+           FROM employees GROUP BY dept_id),
+     d AS (SELECT dept_id, list_sort(list(dept_name)) AS names
+           FROM departments GROUP BY dept_id)
+SELECT coalesce(e.dept_id, d.dept_id) AS dept_id,
+       coalesce(e.names, []) AS employees,
+       coalesce(d.names, []) AS departments
+FROM e FULL JOIN d ON e.dept_id IS NOT DISTINCT FROM d.dept_id"""
+
+EMP_WITHOUT_DEPT_SQL = """
+SELECT id, name, dept_id FROM employees e
+WHERE NOT EXISTS (SELECT 1 FROM departments d WHERE d.dept_id = e.dept_id)"""
+
+EMP_DEPT_NAME_CONTAINS_SQL = """
+SELECT e.name, d.dept_name
+FROM employees e JOIN departments d ON d.dept_id = e.dept_id
+WHERE contains(d.dept_name, 'IT')"""
+
+EMP_SALARY_BY_ID_SQL = """
+SELECT id, sum(CAST(salary AS DOUBLE)) AS salary FROM employees GROUP BY id"""
+
+EMP_COUNT_BY_MGR_SQL = """
+SELECT mgr, count(*) AS cnt FROM employees GROUP BY mgr"""
+
+EMP_NET_SALARY_SQL = """
+SELECT id, name,
+       round(CAST(salary AS DOUBLE)
+             * (1 - CAST(map_extract_value(tax, 'Federal') AS DOUBLE)), 0)
+         AS net
+FROM employees"""
+
+EMP_EXPLODE_MGR_SQL = """
+SELECT id, name, CAST(unnest(range(len(mgr))) AS INTEGER) AS pos,
+       unnest(mgr) AS manager
+FROM employees WHERE len(mgr) > 0"""
+
+EMP_EXPLODE_TAX_SQL = """
+SELECT id, name, unnest(map_keys(tax)) AS tax_key,
+       unnest(map_values(tax)) AS tax_value
+FROM employees WHERE tax IS NOT NULL"""
+
+EMP_MISSING_TAX_SQL = """
+SELECT id, name FROM employees WHERE tax IS NULL"""
+
+
+def _zodiac_case_sql() -> str:
+    date = ("CASE WHEN regexp_full_match(bday, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')"
+            " THEN try_strptime(bday, '%m-%d-%Y') END")
+    md = f"(month({date}) * 100 + day({date}))"
+    ordered = sorted(ZODIAC_STARTS[1:], key=lambda s: (s[1], s[2]),
+                     reverse=True)
+    cases = " ".join(f"WHEN {md} >= {m * 100 + d} THEN '{sign}'"
+                     for sign, m, d in [ZODIAC_STARTS[0]] + ordered)
+    return f"CASE WHEN {date} IS NULL THEN NULL {cases} ELSE 'Capricorn' END"
+
+
+EMP_ZODIAC_SQL = f"""
+SELECT id, name, bday, {_zodiac_case_sql()} AS sign FROM employees"""

@@ -589,7 +589,7 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Ad-hoc questions
 
-PARAMETERIZED_COUNT_SQL = (
+PARAMETERIZED_COUNT_QUERY = (
     "SELECT count(*) AS cnt, CAST(sum(amt) AS DECIMAL(28,5)) AS amt"
     " FROM IDENTIFIER(:orders) WHERE productid = :productid"
     " AND yyyymmdd = :day")
@@ -607,7 +607,7 @@ def order_parameterized_count(spark: SparkSession, data_dir: str,
     view = wh.unique_table_name("orders")
     valid_orders(order_log(spark, data_dir), keep=HOURLY_KEYS) \
         .createOrReplaceTempView(view)
-    return spark.sql(PARAMETERIZED_COUNT_SQL, args={
+    return spark.sql(PARAMETERIZED_COUNT_QUERY, args={
         "orders": view, "productid": productid, "day": day})
 
 
@@ -622,3 +622,153 @@ def order_local_hour_counts(spark: SparkSession, data_dir: str,
         F.hour(local).alias("local_hour"),
     ).agg(F.count(F.lit(1)).alias("cnt"),
           F.sum("amt").cast(SUMMARY_AMT).alias("amt"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, input tables registered as views) stating
+# what the jobs above return; the tests compare each job with its SQL.
+
+
+def _typed(text: str, sql_type: str, pattern: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '{pattern}')"
+            f" THEN TRY_CAST({text} AS {sql_type}) END")
+
+
+_INT = "[+-]?[0-9]+"
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_PAD = "chr(32) || chr(9) || chr(13)"
+
+# Every landed line with its typed fields and whether it is valid.
+PARSED_ORDER_LOG_SQL = f"""
+WITH split AS (
+  SELECT yyyymmdd, hour, file_name, line_no, line,
+         string_split(line, '|') AS p
+  FROM order_log),
+fields AS (
+  SELECT yyyymmdd, hour, file_name, line_no, line, len(p) AS field_count,
+         {", ".join(f"trim(p[{i}], {_PAD}) AS f{i}" for i in range(1, 9))}
+  FROM split),
+typed AS (
+  SELECT yyyymmdd, hour, file_name, line_no, line, field_count,
+         f1 AS date,
+         {_typed("f2", "INTEGER", _INT)} AS dt,
+         {_typed("f3", "BIGINT", _INT)} AS "timestamp",
+         {_typed("f4", "INTEGER", _INT)} AS productid,
+         {_typed("f5", "INTEGER", _INT)} AS customerid,
+         {_typed("f6", "INTEGER", _INT)} AS qty,
+         {_typed("f7", "DECIMAL(10,2)", _DEC)} AS price,
+         {_typed("f8", "DECIMAL(18,5)", _DEC)} AS amt
+  FROM fields),
+parsed AS (
+  SELECT *, coalesce(field_count = 8 AND length(date) > 0
+         AND dt IS NOT NULL AND "timestamp" IS NOT NULL
+         AND productid IS NOT NULL AND customerid IS NOT NULL
+         AND qty IS NOT NULL AND price IS NOT NULL AND amt IS NOT NULL,
+         false) AS valid
+  FROM typed)
+"""
+
+_STORE_COLS = ('yyyymmdd, hour, date, dt, "timestamp", productid, customerid,'
+               ' qty, price, amt')
+
+ORDER_HOURLY_STORE_SQL = PARSED_ORDER_LOG_SQL + f"""
+SELECT {_STORE_COLS} FROM parsed WHERE valid"""
+
+ORDER_STORE_WITH_UNIT_SQL = PARSED_ORDER_LOG_SQL + f"""
+SELECT {_STORE_COLS}, CAST(NULL AS INTEGER) AS unit FROM parsed WHERE valid"""
+
+ORDER_QUARANTINE_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT yyyymmdd, hour, file_name, line_no, line,
+       CASE WHEN field_count <> 8 THEN 'field_count' ELSE 'bad_value' END
+         AS reason
+FROM parsed WHERE NOT valid"""
+
+ORDER_LOAD_TOTALS_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT yyyymmdd AS dt, hour,
+       count(*) FILTER (WHERE valid) AS cnt,
+       CAST(sum(qty) FILTER (WHERE valid) AS BIGINT) AS qty,
+       CAST(sum(amt) FILTER (WHERE valid) AS DECIMAL(28,5)) AS amt,
+       count(*) FILTER (WHERE NOT valid) AS rejected
+FROM parsed GROUP BY yyyymmdd, hour"""
+
+DAILY_PRODUCT_SALES_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT o.yyyymmdd AS dt, count(*) AS cnt, CAST(sum(o.qty) AS BIGINT) AS qty,
+       CAST(sum(o.amt) AS DECIMAL(28,5)) AS amt, o.productid,
+       p.name AS productname
+FROM parsed o LEFT JOIN products p ON p.id = o.productid
+WHERE o.valid
+GROUP BY o.yyyymmdd, o.productid, p.name
+ORDER BY dt, qty DESC"""
+
+HOURLY_PRODUCT_SALES_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT o.yyyymmdd AS dt, o.hour, count(*) AS cnt,
+       CAST(sum(o.qty) AS BIGINT) AS qty,
+       CAST(sum(o.amt) AS DECIMAL(28,5)) AS amt, p.name AS productname
+FROM parsed o LEFT JOIN products p ON p.id = o.productid
+WHERE o.valid
+GROUP BY o.yyyymmdd, o.hour, p.name
+ORDER BY dt, hour, qty DESC"""
+
+DAILY_SALES_EXPORT_SQL = PARSED_ORDER_LOG_SQL + """,
+summary AS (
+  SELECT o.yyyymmdd AS dt, count(*) AS cnt, CAST(sum(o.qty) AS BIGINT) AS qty,
+         CAST(sum(o.amt) AS DECIMAL(28,5)) AS amt, o.productid,
+         p.name AS productname
+  FROM parsed o LEFT JOIN products p ON p.id = o.productid
+  WHERE o.valid GROUP BY o.yyyymmdd, o.productid, p.name)
+SELECT concat_ws('|', CAST(dt AS VARCHAR), CAST(cnt AS VARCHAR),
+                 coalesce(CAST(qty AS VARCHAR), '\\N'),
+                 coalesce(CAST(amt AS VARCHAR), '\\N'),
+                 CAST(productid AS VARCHAR),
+                 coalesce(productname, '\\N')) AS line
+FROM summary"""
+
+ORDER_BY_EVENT_HOUR_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT CAST(strftime(make_timestamp("timestamp" * 1000000), '%Y%m%d')
+            AS INTEGER) AS event_day,
+       CAST(hour(make_timestamp("timestamp" * 1000000)) AS INTEGER)
+         AS event_hour,
+       date, dt, "timestamp", productid, customerid, qty, price, amt
+FROM parsed WHERE valid"""
+
+ORDER_LINEAGE_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT file_name, line_no, yyyymmdd, hour, dt, "timestamp", productid,
+       customerid, amt
+FROM parsed WHERE valid"""
+
+ORDER_INDEX_COMPACT_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT productid, file_name, yyyymmdd, count(*) AS cnt
+FROM parsed WHERE valid GROUP BY productid, file_name, yyyymmdd"""
+
+ORDER_INDEX_BITMAP_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT productid, file_name, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM parsed WHERE valid GROUP BY productid, file_name"""
+
+ORDER_PARTITION_REGISTER_SQL = """
+SELECT yyyymmdd, hour, count(DISTINCT file_name) AS files, count(*) AS lines
+FROM order_log GROUP BY yyyymmdd, hour"""
+
+ORDER_PARTITION_ROWS_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT yyyymmdd, hour, count(*) AS rows
+FROM parsed WHERE valid GROUP BY yyyymmdd, hour"""
+
+ORDER_RECONCILIATION_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT t.tname, o.yyyymmdd AS day, count(*) AS cnt,
+       CAST(sum(o.amt) AS DECIMAL(28,5)) AS amt
+FROM parsed o, (VALUES ('orc'), ('parquet'), ('stage')) AS t(tname)
+WHERE o.valid
+GROUP BY t.tname, o.yyyymmdd
+ORDER BY t.tname, day"""
+
+ORDER_PARAMETERIZED_COUNT_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT count(*) AS cnt, CAST(sum(amt) AS DECIMAL(28,5)) AS amt
+FROM parsed WHERE valid AND productid = 1 AND yyyymmdd = 20240301"""
+
+ORDER_LOCAL_HOUR_COUNTS_SQL = PARSED_ORDER_LOG_SQL + """,
+local AS (
+  SELECT timezone('Asia/Kolkata', to_timestamp("timestamp")) AS t, amt
+  FROM parsed WHERE valid)
+SELECT CAST(strftime(t, '%Y%m%d') AS INTEGER) AS local_day,
+       CAST(hour(t) AS INTEGER) AS local_hour, count(*) AS cnt,
+       CAST(sum(amt) AS DECIMAL(28,5)) AS amt
+FROM local GROUP BY local_day, local_hour"""

@@ -178,3 +178,38 @@ def stock_split_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+STOCKS_SQL = f"SELECT {', '.join(STOCK_COLUMNS)} FROM stocks"
+
+STOCK_DIVIDEND_DAYS_SQL = f"""
+SELECT {', '.join(STOCK_COLUMNS)} FROM stocks s
+WHERE EXISTS (SELECT 1 FROM dividends d
+              WHERE d.ymd = s.ymd AND d.symbol = s.symbol)"""
+
+STOCK_DIVIDEND_JOIN_SQL = """
+SELECT s.symbol, s.ymd, s.price_close, d.dividend
+FROM stocks s JOIN dividends d ON d.symbol = s.symbol AND d.ymd = s.ymd"""
+
+STOCK_PRICE_COLUMNS_SQL = """
+SELECT symbol, price_open, price_high, price_low, price_close,
+       price_adj_close
+FROM stocks"""
+
+STOCK_SPLIT_BY_EXCHANGE_SQL = """
+SELECT 'stocks_' || lower(exchange) AS target, exchange, symbol, ymd,
+       price_close, volume
+FROM stocks"""
+
+# Closing prices of the two smallest symbols side by side.
+STOCK_PAIR_CLOSE_SQL = """
+WITH syms AS (SELECT symbol, row_number() OVER (ORDER BY symbol) AS k
+              FROM (SELECT DISTINCT symbol FROM stocks
+                    WHERE symbol IS NOT NULL))
+SELECT a.ymd, a.price_close AS close_a, b.price_close AS close_b
+FROM stocks a JOIN stocks b ON a.ymd = b.ymd
+WHERE a.symbol = (SELECT symbol FROM syms WHERE k = 1)
+  AND b.symbol = (SELECT symbol FROM syms WHERE k = 2)"""

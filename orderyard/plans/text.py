@@ -30,7 +30,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, glob: str) -> DataFrame:
     """One row per file: its path and whole text as one record."""
-    return spark.read.option("wholetext", "true").text(glob).select(
+    return spark.read.text(glob, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("value").alias("text"))
 
@@ -45,3 +45,10 @@ def file_char_counts(files: DataFrame, path_col: str = "file_path",
     """Per file, the number of non-space code points of its whole text."""
     return files.select(F.col(path_col).alias("path"),
                         non_space_chars(F.col(text_col)).alias("chars"))
+
+
+# Reference SQL (DuckDB dialect) for the token counts.
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(string_split(line, ' ')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word"""

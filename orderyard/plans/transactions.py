@@ -123,3 +123,46 @@ def txn_latest_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct("ts_sec", "tran_id")).alias("t"))
     return latest.select("cust_id", "t.tran_id", "t.ts_sec", "t.order_id",
                          "t.prod_id", "t.amt")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above, with the default
+# excluded customer 13 and looked-up customer 11.
+
+_KEPT = "(SELECT * FROM order_txns WHERE cust_id <> 13)"
+
+TXN_COUNT_BY_DATE_SQL = f"""
+SELECT dt, count(*) AS cnt FROM {_KEPT} GROUP BY dt"""
+
+TXN_SALES_BY_CUSTOMER_SQL = f"""
+SELECT cust_id, sum(amt) AS amt, count(*) AS rows FROM {_KEPT}
+GROUP BY cust_id"""
+
+TXN_AVG_BY_CUSTOMER_SQL = f"""
+SELECT cust_id, sum(amt) AS total, count(*) AS cnt,
+       sum(amt) / count(*) AS mean
+FROM {_KEPT} GROUP BY cust_id"""
+
+TXN_DISTINCT_PRODUCTS_SQL = f"""
+SELECT cust_id, list_sort(list(DISTINCT prod_id)) AS products FROM {_KEPT}
+GROUP BY cust_id"""
+
+TXN_PRODUCT_PATH_SQL = f"""
+SELECT cust_id,
+       '/' || array_to_string(list_sort(list(DISTINCT prod_id)), '/') AS path
+FROM {_KEPT} GROUP BY cust_id"""
+
+TXN_CUSTOMER_LOOKUP_SQL = """
+SELECT tran_id, amt FROM order_txns WHERE cust_id = 11"""
+
+TXN_COUNT_BY_CUSTOMER_DATE_SQL = f"""
+SELECT cust_id, dt, count(*) AS cnt FROM {_KEPT} GROUP BY cust_id, dt"""
+
+TXN_TOTAL_AMOUNT_SQL = f"""
+SELECT sum(amt) AS amt, count(*) AS cnt FROM {_KEPT}"""
+
+TXN_LATEST_PER_CUSTOMER_SQL = """
+SELECT cust_id, tran_id, ts_sec, order_id, prod_id, amt FROM (
+  SELECT *, row_number() OVER (PARTITION BY cust_id
+                               ORDER BY ts_sec DESC, tran_id DESC) AS rn
+  FROM order_txns) WHERE rn = 1"""

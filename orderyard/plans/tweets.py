@@ -175,3 +175,29 @@ def tweet_url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path and query of every expanded URL in tweets."""
     configure(spark)
     return url_parts(raw_tweets(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above.  A record is readable
+# when it is valid JSON holding one object.
+
+_READABLE = ("(SELECT * FROM tweets WHERE json_valid(json)"
+             " AND json_type(json) = 'OBJECT')")
+_TAGS = ("from_json(json_extract(json, '$.entities.hashtags'),"
+         " '[{\"text\": \"VARCHAR\"}]')")
+
+TOP_HASHTAGS_SQL = f"""
+WITH tags AS (SELECT unnest({_TAGS}) AS h FROM {_READABLE})
+SELECT h.text AS tag, count(*) AS cnt FROM tags WHERE h.text IS NOT NULL
+GROUP BY tag ORDER BY cnt DESC, tag DESC LIMIT 10"""
+
+TOP_FIRST_HASHTAGS_SQL = f"""
+WITH tags AS (SELECT {_TAGS}[1].text AS tag FROM {_READABLE})
+SELECT tag, count(*) AS cnt FROM tags WHERE tag IS NOT NULL
+GROUP BY tag ORDER BY cnt DESC, tag DESC LIMIT 10"""
+
+DISTINCT_TWEET_USERS_SQL = f"""
+SELECT DISTINCT json_extract_string(json, '$.user.screen_name') AS screen_name,
+       json_extract_string(json, '$.user.name') AS name
+FROM {_READABLE}
+WHERE json_type(json_extract(json, '$.user')) = 'OBJECT'"""
