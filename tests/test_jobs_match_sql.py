@@ -87,3 +87,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf_dir, job, sql):
     assert_same_rows(spark_rows(job(spark, sf_dir)), duckdb_rows(sql, sf_dir))
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
+    """The same on the small tables rich in NULLs, repeats and odd keys."""
+    assert_same_rows(spark_rows(job(spark, odd_dir)), duckdb_rows(sql, odd_dir))
