@@ -47,41 +47,60 @@ def typed_field(text: Column, type_name: str) -> Column:
     return text.try_cast(type_name)
 
 
+def trimmed_fields(line: Column, sep: str = "|",
+                   padding: str = FIELD_PADDING) -> Column:
+    """The fields of a line as an array, each trimmed of ``padding``."""
+    return F.transform(split_fields(line, sep),
+                       lambda field: F.btrim(field, F.lit(padding)))
+
+
+def keep_flagged(df: DataFrame, flag: str, keep_flag: bool = True,
+                 drop_flag: bool = True) -> DataFrame:
+    """Rows of ``df`` whose boolean column ``flag`` equals ``keep_flag``.
+
+    A plain ``where(flag)`` would be pushed below the projections that
+    compute ``flag``, and the optimizer would then repeat the whole line
+    parse inside the filter for every field that refers to it.  Selecting
+    through a one-element array and ``inline`` keeps the parse evaluated
+    once per row.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    wanted = F.filter(F.array(row), lambda r: F.coalesce(
+        r[flag], F.lit(False)) == F.lit(keep_flag))
+    out = df.select(F.inline(wanted))
+    return out.drop(flag) if drop_flag else out
+
+
 def with_order_fields(df: DataFrame, line: str = "line") -> DataFrame:
     """Add the eight typed order fields plus ``field_count`` and ``valid``.
 
     A line is valid when it has exactly eight pipe-separated fields, a
     non-empty date, integer ids, day, timestamp and quantity, and a price and
     amount that fit their decimal types.  Fields are trimmed of spaces, tabs
-    and carriage returns first.  Invalid lines keep NULL typed fields.
+    and carriage returns first.  The line is split once; every field reads
+    from that one array.
     """
-    parts = split_fields(F.col(line))
-    count = F.size(parts)
-    typed = []
-    checks = []
-    for i, (name, type_name) in enumerate(ORDER_LOG_FIELDS):
-        text = F.btrim(F.get(parts, i), F.lit(FIELD_PADDING))
-        value = typed_field(text, type_name)
-        if type_name == "string":
-            checks.append(F.length(text) > 0)
-        else:
-            checks.append(value.isNotNull())
-        typed.append((name, value))
-    ok = count == len(ORDER_LOG_FIELDS)
-    for check in checks:
-        ok = ok & F.coalesce(check, F.lit(False))
-    out = df.withColumn("field_count", count).withColumn("valid", ok)
-    return out.withColumns(
-        {name: F.when(F.col("valid"), value) for name, value in typed}
-    )
+    fields = df.withColumn("_fields", trimmed_fields(F.col(line)))
+    typed = fields.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        F.size("_fields").alias("field_count"),
+        *[typed_field(F.get(F.col("_fields"), i), type_name).alias(name)
+          for i, (name, type_name) in enumerate(ORDER_LOG_FIELDS)])
+    ok = (F.col("field_count") == len(ORDER_LOG_FIELDS)) \
+        & (F.length(F.col("date")) > 0)
+    for name, _ in ORDER_LOG_FIELDS[1:]:
+        ok = ok & F.col(name).isNotNull()
+    return typed.withColumn("valid", F.coalesce(ok, F.lit(False)))
 
 
 def valid_orders(df: DataFrame, keep: list[str] | None = None,
                  line: str = "line") -> DataFrame:
     """Valid order lines as typed rows: ``keep`` columns, then the 8 fields."""
     keep = list(keep or [])
-    parsed = with_order_fields(df, line)
-    return parsed.where("valid").select(*keep, *ORDER_LOG_COLUMNS)
+    parsed = with_order_fields(df.select(*keep, line) if line not in keep
+                               else df.select(*keep), line)
+    return keep_flagged(parsed.select(*keep, *ORDER_LOG_COLUMNS, "valid"),
+                        "valid")
 
 
 def invalid_orders(df: DataFrame, line: str = "line") -> DataFrame:
@@ -89,7 +108,8 @@ def invalid_orders(df: DataFrame, line: str = "line") -> DataFrame:
     parsed = with_order_fields(df, line)
     reason = F.when(F.col("field_count") != len(ORDER_LOG_FIELDS),
                     F.lit("field_count")).otherwise(F.lit("bad_value"))
-    return parsed.where(~F.col("valid")).withColumn("reason", reason)
+    return keep_flagged(parsed.withColumn("reason", reason), "valid",
+                        keep_flag=False)
 
 
 # Customer line fields in line order with their types.
@@ -110,15 +130,14 @@ def parsed_customers(df: DataFrame, line: str = "line",
     credit; name, city and country stay exactly as written.
     """
     keep = list(keep or [])
-    parts = split_fields(F.col(line))
+    parts = F.col("_parts")
+    df = df.withColumn("_parts", split_fields(F.col(line)))
     values = {
         name: typed_field(F.get(parts, i), type_name)
         for i, (name, type_name) in enumerate(CUSTOMER_FIELDS)
     }
     out = df.select(*keep, F.size(parts).alias("_n"),
                     *[v.alias(k) for k, v in values.items()])
-    return out.where(
-        (F.col("_n") == len(CUSTOMER_FIELDS))
-        & F.col("id").isNotNull()
+    ok = (F.col("_n") == len(CUSTOMER_FIELDS)) & F.col("id").isNotNull() \
         & F.col("credit").isNotNull()
-    ).drop("_n")
+    return keep_flagged(out.withColumn("_ok", ok).drop("_n"), "_ok")
