@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderyard.functions.parsing import keep_flagged
 from orderyard.session import configure, new_folder, read_table
 
 TWEET_SCHEMA = (
@@ -55,7 +56,8 @@ def parse_tweets(raw: DataFrame, schema: str = TWEET_SCHEMA,
 
 def readable_tweets(raw: DataFrame, schema: str = TWEET_SCHEMA,
                     keep: list[str] | None = None) -> DataFrame:
-    return parse_tweets(raw, schema, keep).where("readable")
+    """Readable records only, each JSON text parsed once."""
+    return keep_flagged(parse_tweets(raw, schema, keep), "readable")
 
 
 def tweets_hourly_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +68,14 @@ def tweets_hourly_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_tweets(raw_tweets(spark, data_dir), keep=LANDING_KEYS)
     out = new_folder(spark, "tweets_parquet")
     quarantine = new_folder(spark, "tweets_quarantine")
-    parsed.where("readable").select(
+    keep_flagged(parsed, "readable").select(
         *LANDING_KEYS, *[F.col(f"t.{c}").alias(c) for c in TWEET_FIELDS]) \
         .hint("rebalance", *LANDING_KEYS) \
         .write.mode("overwrite").option("compression", "snappy") \
         .option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*LANDING_KEYS).parquet(out)
-    parsed.where(~F.col("readable")).select(*LANDING_KEYS, "json") \
+    keep_flagged(parsed, "readable", keep_flag=False) \
+        .select(*LANDING_KEYS, "json") \
         .write.mode("overwrite").partitionBy(*LANDING_KEYS).parquet(quarantine)
     schema = ", ".join(f"{k} int" for k in LANDING_KEYS) + ", " + TWEET_SCHEMA
     return spark.read.schema(schema).parquet(out).select(
