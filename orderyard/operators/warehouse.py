@@ -9,7 +9,8 @@ partitions can be added, dropped and moved by path with SQL.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,19 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str],
     return path
 
 
+def run_concurrently(jobs: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark actions as concurrent jobs and wait for all.
+
+    Each action is submitted from its own driver thread, so the scheduler can
+    run their stages side by side; the first failure is raised.
+    """
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
+
+
 def read_store(spark: SparkSession, path: str, schema: str,
                fmt: str = "parquet", **options) -> DataFrame:
     """Read a partitioned store back under its declared schema."""
@@ -81,6 +95,34 @@ def partition_file_stats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def compact_partitions(spark: SparkSession, table: str, keys: Sequence[str],
+                       max_files: int, out_dir: str) -> list[dict]:
+    """Rewrite the partitions of a catalog table that hold more than
+    ``max_files`` data files, then point each at its rewritten folder.
+
+    File counts come from file metadata only.  The crowded partitions are
+    selected with a semi join on the partition keys, which dynamic partition
+    pruning turns into a scan of just those partitions; all of them are
+    rewritten in one job.  Returns the partitions that were moved.
+    """
+    keys = list(keys)
+    current = spark.table(table)
+    crowded = partition_file_stats(current, keys) \
+        .where(F.col("files") > F.lit(max_files)).select(*keys)
+    moved = partition_values(crowded, keys)
+    if not moved:
+        return []
+    rows = current.join(F.broadcast(spark.createDataFrame(
+        [tuple(v[k] for k in keys) for v in moved],
+        crowded.schema)), keys, "left_semi")
+    compact_into(rows, out_dir, keys, max_files)
+    for values in moved:
+        relocate_partition(spark, table, values,
+                           hive_style_path(out_dir, values))
+    spark.catalog.refreshTable(table)
+    return moved
+
+
 def unique_table_name(prefix: str) -> str:
     """A catalog table name not used before in this session."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -49,22 +49,27 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "products")
 
 
-def load_hourly_store(log: DataFrame, store_dir: str,
-                      quarantine_dir: str | None = None) -> str:
+def load_hourly_store(log: DataFrame, store_dir: str | None,
+                      quarantine_dir: str | None = None) -> str | None:
     """Parse landed lines into the hourly store; quarantine the rest.
 
     The store is Parquet partitioned by landing ``yyyymmdd`` and ``hour``.
     Only partitions that receive rows are replaced, so loading some hours
     leaves every other hour as it was, and reloading the same lines gives the
     same store.  Invalid lines go to a quarantine store with the same
-    partitioning and the reason they failed.
+    partitioning and the reason they failed.  Either output may be skipped by
+    passing ``None``; the two writes run as concurrent Spark jobs.
     """
-    wh.write_partitioned(valid_orders(log, keep=HOURLY_KEYS), store_dir,
-                         HOURLY_KEYS)
+    writes = []
+    if store_dir is not None:
+        writes.append(lambda: wh.write_partitioned(
+            valid_orders(log, keep=HOURLY_KEYS), store_dir, HOURLY_KEYS))
     if quarantine_dir is not None:
         bad = invalid_orders(log).select(
             *HOURLY_KEYS, "file_name", "line_no", "line", "reason")
-        wh.write_partitioned(bad, quarantine_dir, HOURLY_KEYS)
+        writes.append(lambda: wh.write_partitioned(bad, quarantine_dir,
+                                                   HOURLY_KEYS))
+    wh.run_concurrently(writes)
     return store_dir
 
 
@@ -235,8 +240,7 @@ def order_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line that failed validation, read from the quarantine."""
     configure(spark)
     quarantine_dir = new_folder(spark, "order_quarantine")
-    load_hourly_store(order_log(spark, data_dir),
-                      new_folder(spark, "order_hourly"), quarantine_dir)
+    load_hourly_store(order_log(spark, data_dir), None, quarantine_dir)
     return read_quarantine(spark, quarantine_dir)
 
 
@@ -449,11 +453,11 @@ def order_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_partition_compact(spark: SparkSession, data_dir: str,
                             max_files: int = 1) -> DataFrame:
-    """Each hourly partition rewritten into at most ``max_files`` files.
+    """Hourly partitions with more than ``max_files`` files rewritten into at
+    most that many, then switched to their new folders.
 
-    The compacted copy is written to a new folder in one job, then each
-    catalog partition is switched to its new folder; a reader sees either
-    the old or the new files of a partition, never neither or both.
+    Partitions already within the bound are left in place; a reader sees
+    either the old or the new files of a partition, never neither or both.
     """
     configure(spark)
     store_dir = new_folder(spark, "order_hourly")
@@ -463,14 +467,8 @@ def order_partition_compact(spark: SparkSession, data_dir: str,
               f" PARTITIONED BY (yyyymmdd, hour)"
               f" LOCATION {wh.sql_string(store_dir)}")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    compact_dir = new_folder(spark, "order_hourly_compact")
-    current = spark.table(table)
-    wh.compact_into(current, compact_dir, HOURLY_KEYS, max_files)
-    for values in wh.partition_values(
-            wh.read_store(spark, compact_dir, STORE_SCHEMA), HOURLY_KEYS):
-        wh.relocate_partition(spark, table, values,
-                              wh.hive_style_path(compact_dir, values))
-    spark.catalog.refreshTable(table)
+    wh.compact_partitions(spark, table, HOURLY_KEYS, max_files,
+                          new_folder(spark, "order_hourly_compact"))
     return spark.table(table).select(*STORE_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from orderyard.functions.parsing import invalid_orders, valid_orders
+from orderyard.operators import warehouse as wh
 from orderyard.plans import orders
 from tests.tables import ORDER_LOG_SCHEMA, PRODUCTS_SCHEMA, write_tables
 
@@ -101,3 +102,21 @@ def test_loading_one_hour_leaves_other_hours(spark, tmp_path):
     hours = sorted(r.hour for r in
                    orders.read_hourly_store(spark, store).collect())
     assert hours == [13, 14]
+
+
+def test_compaction_bounds_files_and_keeps_rows(spark, tmp_path):
+    rows = spark.createDataFrame(log_rows() * 20, ORDER_LOG_SCHEMA)
+    parsed = valid_orders(rows, keep=["yyyymmdd", "hour"])
+    store = str(tmp_path / "store")
+    parsed.repartition(4).write.partitionBy("yyyymmdd", "hour").parquet(store)
+    table = wh.unique_table_name("compact_case")
+    spark.sql(f"CREATE TABLE {table} ({orders.STORE_SCHEMA}) USING parquet"
+              f" PARTITIONED BY (yyyymmdd, hour) LOCATION '{store}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    before = sorted(spark.table(table).collect())
+    moved = wh.compact_partitions(spark, table, ["yyyymmdd", "hour"], 1,
+                                  str(tmp_path / "compact"))
+    assert moved == [{"yyyymmdd": 20240301, "hour": 13}]
+    assert sorted(spark.table(table).collect()) == before
+    stats = wh.partition_file_stats(spark.table(table), ["yyyymmdd", "hour"])
+    assert [r.files for r in stats.collect()] == [1]
