@@ -113,7 +113,13 @@ DIVIDEND_BUCKETS = 16
 def stock_dividend_bucketed_join(spark: SparkSession,
                                  data_dir: str) -> DataFrame:
     """Prices and dividends saved bucketed on symbol into equal bucket
-    counts, then joined bucket by bucket without an exchange."""
+    counts, then joined bucket by bucket without an exchange.
+
+    The join keys are (symbol, ymd) while the buckets are on symbol alone;
+    the session is set to accept a bucketing on a subset of the join keys
+    (``spark.sql.requireAllClusterKeysForCoPartition=false``), which is what
+    lets the planner read both tables bucket by bucket.
+    """
     configure(spark)
     spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     left = save_bucketed(stocks(spark, data_dir),
