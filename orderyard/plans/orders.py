@@ -227,12 +227,27 @@ def daily_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loads and their checks
 
 
+def write_load_totals(spark: SparkSession, store_dir: str,
+                      quarantine_dir: str, totals_dir: str) -> str:
+    """Control totals of the loaded partitions, computed from the store and
+    quarantine as written and kept beside them (replacing the totals of the
+    same partitions on a reload)."""
+    totals = load_totals(read_hourly_store(spark, store_dir),
+                         read_quarantine(spark, quarantine_dir))
+    totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("dt").parquet(totals_dir)
+    return totals_dir
+
+
 def order_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly store after loading every landed partition."""
+    """The hourly store after loading every landed partition, with bad
+    lines quarantined and control totals recorded per loaded partition."""
     configure(spark)
     store_dir = new_folder(spark, "order_hourly")
-    load_hourly_store(order_log(spark, data_dir), store_dir,
-                      new_folder(spark, "order_quarantine"))
+    quarantine_dir = new_folder(spark, "order_quarantine")
+    load_hourly_store(order_log(spark, data_dir), store_dir, quarantine_dir)
+    write_load_totals(spark, store_dir, quarantine_dir,
+                      new_folder(spark, "order_load_totals"))
     return read_hourly_store(spark, store_dir)
 
 
@@ -446,7 +461,7 @@ def order_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
               f" LOCATION {wh.sql_string(store_dir)}")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.sql(f"ANALYZE TABLE {table} PARTITION (yyyymmdd, hour)"
-              f" COMPUTE STATISTICS NOSCAN")
+              f" COMPUTE STATISTICS")
     return wh.partition_file_stats(spark.table(table), HOURLY_KEYS).select(
         "yyyymmdd", "hour", "rows", "files", "bytes")
 

@@ -137,20 +137,24 @@ def distinct_users(raw: DataFrame) -> DataFrame:
 
 
 def save_distinct_users(spark: SparkSession, data_dir: str) -> tuple[str, int]:
-    """Save the distinct user pairs as Parquet; returns the path and the
-    number of pairs (counted from the saved files)."""
+    """Save the distinct user pairs as Parquet and report their number.
+
+    The count is taken from the saved files and written beside them as a
+    one-row JSON report; returns the pairs' path and the count.
+    """
     path = new_folder(spark, "tweet_users")
     distinct_users(raw_tweets(spark, data_dir)).write.mode("overwrite") \
         .parquet(path)
-    return path, spark.read.parquet(path).count()
+    pairs = spark.read.parquet(path).count()
+    spark.createDataFrame([(pairs,)], "pairs bigint").write \
+        .mode("overwrite").json(path + "_report")
+    return path, pairs
 
 
 def distinct_tweet_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved distinct user pairs."""
+    """The saved distinct user pairs (their count is reported beside them)."""
     configure(spark)
-    path = new_folder(spark, "tweet_users")
-    distinct_users(raw_tweets(spark, data_dir)).write.mode("overwrite") \
-        .parquet(path)
+    path, _ = save_distinct_users(spark, data_dir)
     return spark.read.schema("screen_name string, name string").parquet(path)
 
 

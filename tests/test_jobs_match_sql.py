@@ -93,3 +93,11 @@ def test_job_matches_sql(spark, sf_dir, job, sql):
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     """The same on the small tables rich in NULLs, repeats and odd keys."""
     assert_same_rows(spark_rows(job(spark, odd_dir)), duckdb_rows(sql, odd_dir))
+
+
+def test_partition_stats_rows_match_sql(spark, sf_dir):
+    """Files and bytes depend on the writer; rows per partition are fixed."""
+    stats = orders.order_partition_stats(spark, sf_dir)
+    assert stats.where("files < 1 OR bytes < 1").count() == 0
+    assert_same_rows(spark_rows(stats.select("yyyymmdd", "hour", "rows")),
+                     duckdb_rows(orders.ORDER_PARTITION_ROWS_SQL, sf_dir))
