@@ -189,19 +189,18 @@ def merge_dimension(current: DataFrame | None, lines: DataFrame) -> DataFrame:
                 "file_name", "line_no")
 
 
-def customer_dimension(spark: SparkSession, data_dir: str) -> str:
-    """Build the customer dimension from all landed lines; returns its path.
-
-    The merge is applied twice, the second time onto the stored result, to
-    keep the rerun property exercised.
-    """
-    lines = customer_lines(spark, data_dir)
-    first = new_folder(spark, "customer_dim")
-    merge_dimension(None, lines).write.mode("overwrite").parquet(first)
-    second = new_folder(spark, "customer_dim")
-    merge_dimension(spark.read.schema(DIMENSION_SCHEMA).parquet(first),
-                    lines).write.mode("overwrite").parquet(second)
-    return second
+def customer_dimension(spark: SparkSession, data_dir: str,
+                       current: str | None = None) -> str:
+    """Merge all landed customer lines into the dimension stored at
+    ``current`` (or into an empty one) and store the result in a new folder;
+    returns its path.  The previous version stays readable until callers
+    switch to the new path."""
+    existing = None if current is None else \
+        spark.read.schema(DIMENSION_SCHEMA).parquet(current)
+    out = new_folder(spark, "customer_dim")
+    merge_dimension(existing, customer_lines(spark, data_dir)) \
+        .write.mode("overwrite").parquet(out)
+    return out
 
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,13 +79,9 @@ def read_hourly_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    """The quarantine store; empty when no line was ever rejected."""
-    df = wh.read_store(spark, quarantine_dir, QUARANTINE_SCHEMA,
-                       basePath=quarantine_dir) \
-        if _exists(spark, quarantine_dir) else \
-        spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return df.select("yyyymmdd", "hour", "file_name", "line_no", "line",
-                     "reason")
+    """The quarantine store (a load with no bad line leaves it empty)."""
+    return wh.read_store(spark, quarantine_dir, QUARANTINE_SCHEMA).select(
+        "yyyymmdd", "hour", "file_name", "line_no", "line", "reason")
 
 
 def compact_to_daily(hourly: DataFrame, daily_dir: str) -> str:
@@ -113,13 +109,6 @@ def build_daily_store(spark: SparkSession, data_dir: str) -> str:
     return daily_dir
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # --------------------------------------------------------------------------
 # Reports
 
