@@ -397,3 +397,18 @@ def _zodiac_case_sql() -> str:
 
 EMP_ZODIAC_SQL = f"""
 SELECT id, name, bday, {_zodiac_case_sql()} AS sign FROM employees"""
+
+# Employees as loaded from JSON with an inferred schema: integers widen to
+# bigint, floats to double, the tax map becomes a struct of its keys.
+EMPLOYEES_FROM_JSON_SQL = """
+SELECT CASE WHEN address IS NULL THEN NULL ELSE
+         {'city': address.city, 'state': address.state,
+          'street': address.street, 'zip': CAST(address.zip AS BIGINT)} END
+         AS address,
+       bday, CAST(dept_id AS BIGINT) AS dept_id, id, mgr, name,
+       CAST(salary AS DOUBLE) AS salary,
+       CASE WHEN tax IS NULL THEN NULL ELSE
+         {'Federal': CAST(map_extract_value(tax, 'Federal') AS DOUBLE),
+          'Insurance': CAST(map_extract_value(tax, 'Insurance') AS DOUBLE),
+          'State': CAST(map_extract_value(tax, 'State') AS DOUBLE)} END AS tax
+FROM employees"""

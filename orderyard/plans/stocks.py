@@ -219,3 +219,17 @@ SELECT a.ymd, a.price_close AS close_a, b.price_close AS close_b
 FROM stocks a JOIN stocks b ON a.ymd = b.ymd
 WHERE a.symbol = (SELECT symbol FROM syms WHERE k = 1)
   AND b.symbol = (SELECT symbol FROM syms WHERE k = 2)"""
+
+# Closing prices of the three smallest symbols (repeating from the first when
+# fewer exist), aligned on the day.
+STOCK_THREE_WAY_SQL = """
+WITH s AS (SELECT symbol, row_number() OVER (ORDER BY symbol) - 1 AS k
+           FROM (SELECT DISTINCT symbol FROM stocks WHERE symbol IS NOT NULL
+                 ORDER BY symbol LIMIT 3)),
+n AS (SELECT count(*) AS n FROM s)
+SELECT a.ymd, a.price_close AS close_a, b.price_close AS close_b,
+       c.price_close AS close_c
+FROM stocks a JOIN stocks b ON a.ymd = b.ymd JOIN stocks c ON a.ymd = c.ymd
+WHERE a.symbol = (SELECT symbol FROM s WHERE k = 0 % (SELECT n FROM n))
+  AND b.symbol = (SELECT symbol FROM s WHERE k = 1 % (SELECT n FROM n))
+  AND c.symbol = (SELECT symbol FROM s WHERE k = 2 % (SELECT n FROM n))"""

@@ -208,3 +208,9 @@ SELECT DISTINCT json_extract_string(json, '$.user.screen_name') AS screen_name,
        json_extract_string(json, '$.user.name') AS name
 FROM {_READABLE}
 WHERE json_type(json_extract(json, '$.user')) = 'OBJECT'"""
+
+# Landing keys, id and author of every readable record.
+TWEET_ROWS_SQL = f"""
+SELECT year, month, day, hour, CAST(json_extract(json, '$.id') AS BIGINT) AS id,
+       json_extract_string(json, '$.user.screen_name') AS screen_name
+FROM {_READABLE}"""
