@@ -76,7 +76,8 @@ def tweets_hourly_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
         .partitionBy(*LANDING_KEYS).parquet(out)
     keep_flagged(parsed, "readable", keep_flag=False) \
         .select(*LANDING_KEYS, "json") \
-        .write.mode("overwrite").partitionBy(*LANDING_KEYS).parquet(quarantine)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*LANDING_KEYS).parquet(quarantine)
     schema = ", ".join(f"{k} int" for k in LANDING_KEYS) + ", " + TWEET_SCHEMA
     return spark.read.schema(schema).parquet(out).select(
         *LANDING_KEYS, *TWEET_FIELDS)

@@ -16,13 +16,13 @@ from pyspark.sql import SparkSession
 
 # Run-time options the jobs rely on.  Times are UTC everywhere; AQE coalesces
 # small shuffle partitions and splits skewed ones (the hot product and the hot
-# customer hold a large share of all rows).
+# customer hold a large share of all rows).  Partition overwrite behaviour is
+# set on each write rather than for the whole session.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
