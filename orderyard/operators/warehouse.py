@@ -123,6 +123,38 @@ def compact_partitions(spark: SparkSession, table: str, keys: Sequence[str],
     return moved
 
 
+def clear_partitions(spark: SparkSession, path: str, schema: str,
+                     keys: Sequence[str], partitions: Sequence[dict],
+                     fmt: str = "parquet") -> None:
+    """Empty the named partitions of a path-based store.
+
+    Uses Spark's static partition overwrite (``INSERT OVERWRITE ...
+    PARTITION (k=v)`` with no rows) through a temporary external table over
+    the store; other partitions are untouched and the table entry is dropped
+    afterwards without touching files.
+    """
+    if not partitions:
+        return
+    keys = list(keys)
+    table = unique_table_name("store")
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING {fmt}"
+              f" PARTITIONED BY ({', '.join(keys)}) LOCATION {sql_string(path)}")
+    try:
+        data_cols = [f for f in spark.table(table).schema.fields
+                     if f.name not in keys]
+        empty = unique_table_name("no_rows")
+        spark.createDataFrame([], ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)) \
+            .createOrReplaceTempView(empty)
+        cols = ", ".join(f"`{f.name}`" for f in data_cols)
+        for values in partitions:
+            spark.sql(f"INSERT OVERWRITE TABLE {table}"
+                      f" PARTITION ({partition_spec(values)})"
+                      f" SELECT {cols} FROM {empty}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def unique_table_name(prefix: str) -> str:
     """A catalog table name not used before in this session."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

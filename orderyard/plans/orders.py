@@ -54,11 +54,13 @@ def load_hourly_store(log: DataFrame, store_dir: str | None,
     """Parse landed lines into the hourly store; quarantine the rest.
 
     The store is Parquet partitioned by landing ``yyyymmdd`` and ``hour``.
-    Only partitions that receive rows are replaced, so loading some hours
-    leaves every other hour as it was, and reloading the same lines gives the
-    same store.  Invalid lines go to a quarantine store with the same
-    partitioning and the reason they failed.  Either output may be skipped by
-    passing ``None``; the two writes run as concurrent Spark jobs.
+    Exactly the partitions present in ``log`` are replaced: those with valid
+    lines by dynamic partition overwrite, and those whose lines are all
+    invalid are emptied, so reloading a partition with the same lines changes
+    nothing and partitions not loaded are untouched.  Invalid lines go to a
+    quarantine store with the same partitioning and the reason they failed.
+    Either output may be skipped by passing ``None``; the two writes run as
+    concurrent Spark jobs.
     """
     writes = []
     if store_dir is not None:
@@ -70,9 +72,31 @@ def load_hourly_store(log: DataFrame, store_dir: str | None,
         writes.append(lambda: wh.write_partitioned(bad, quarantine_dir,
                                                    HOURLY_KEYS))
     wh.run_concurrently(writes)
+    if store_dir is not None and quarantine_dir is not None:
+        spark = log.sparkSession
+        wh.clear_partitions(
+            spark, store_dir, STORE_SCHEMA, HOURLY_KEYS,
+            partitions_without_valid_lines(
+                log, read_quarantine(spark, quarantine_dir)))
     return store_dir
 
 
+def partitions_without_valid_lines(log: DataFrame,
+                                   quarantine: DataFrame) -> list[dict]:
+    """Loaded partitions all of whose lines were quarantined.
+
+    Compares line counts per partition of the input (a scan of the two key
+    columns only) with the quarantine just written, so the lines are not
+    parsed again.  Only the few matching partition keys reach the driver.
+    """
+    loaded = log.groupBy(*HOURLY_KEYS).agg(F.count(F.lit(1)).alias("lines"))
+    rejected = quarantine.groupBy(*HOURLY_KEYS).agg(
+        F.count(F.lit(1)).alias("lines"))
+    return wh.partition_values(
+        loaded.join(rejected, [*HOURLY_KEYS, "lines"], "left_semi"),
+        HOURLY_KEYS)
+
+
 def read_hourly_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The hourly store in its column order."""
     return wh.read_store(spark, store_dir, STORE_SCHEMA).select(*STORE_COLUMNS)

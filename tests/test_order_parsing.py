@@ -120,3 +120,20 @@ def test_compaction_bounds_files_and_keeps_rows(spark, tmp_path):
     assert sorted(spark.table(table).collect()) == before
     stats = wh.partition_file_stats(spark.table(table), ["yyyymmdd", "hour"])
     assert [r.files for r in stats.collect()] == [1]
+
+
+def test_reload_with_only_bad_lines_empties_that_partition(spark, tmp_path):
+    first = spark.createDataFrame(
+        [(20240301, 13, "a.log", 1, GOOD), (20240301, 14, "b.log", 1, GOOD)],
+        ORDER_LOG_SCHEMA)
+    store, quarantine = str(tmp_path / "store"), str(tmp_path / "q")
+    orders.load_hourly_store(first, store, quarantine)
+    # Made-up reload of hour 13 whose only line is now malformed.
+    again = spark.createDataFrame(
+        [(20240301, 13, "a.log", 1, GOOD.replace("|7|", "|7x|"))],
+        ORDER_LOG_SCHEMA)
+    orders.load_hourly_store(again, store, quarantine)
+    hours = [r.hour for r in orders.read_hourly_store(spark, store).collect()]
+    assert hours == [14]
+    bad = orders.read_quarantine(spark, quarantine).collect()
+    assert [(r.hour, r.reason) for r in bad] == [(13, "bad_value")]
