@@ -650,6 +650,59 @@ def order_local_hour_counts(spark: SparkSession, data_dir: str,
           F.sum("amt").cast(SUMMARY_AMT).alias("amt"))
 
 
+# --------------------------------------------------------------------------
+# Delivery quality
+
+
+def landing_epoch(yyyymmdd: str = "yyyymmdd", hour: str = "hour"):
+    """Start of the landing hour as epoch seconds (UTC)."""
+    day = F.to_date(F.col(yyyymmdd).cast("string"), "yyyyMMdd")
+    return F.unix_date(day).cast("bigint") * 86400 + F.col(hour) * 3600
+
+
+def arrival_lag(rows: DataFrame) -> DataFrame:
+    """Valid lines per whole hours between the event's hour and the landing
+    hour (0 = landed in the hour it happened)."""
+    event_hour = F.floor(F.col("timestamp") / 3600)
+    lag = (landing_epoch() / 3600 - event_hour).cast("int")
+    return rows.groupBy(lag.alias("lag_hours")).agg(
+        F.count(F.lit(1)).alias("cnt"))
+
+
+def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late valid order lines land, in whole hours after their event."""
+    configure(spark)
+    return arrival_lag(valid_orders(order_log(spark, data_dir),
+                                    keep=HOURLY_KEYS))
+
+
+def repeated_lines(rows: DataFrame) -> DataFrame:
+    """Valid lines whose exact text was delivered more than once, with the
+    number of copies and the first and last landed positions.
+
+    One aggregation on the line text; positions are kept as min/max, so a
+    line delivered many times still yields one small row.
+    """
+    pos = F.struct("file_name", "line_no")
+    agg = rows.groupBy("line").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(pos).alias("first"),
+        F.max(pos).alias("last"))
+    return agg.where(F.col("copies") > 1).select(
+        "line", "copies",
+        F.col("first.file_name").alias("first_file"),
+        F.col("first.line_no").alias("first_line_no"),
+        F.col("last.file_name").alias("last_file"),
+        F.col("last.line_no").alias("last_line_no"))
+
+
+def order_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid order lines delivered more than once, by exact line text."""
+    configure(spark)
+    log = order_log(spark, data_dir)
+    return repeated_lines(valid_orders(log, keep=["file_name", "line_no",
+                                                  "line"]))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, input tables registered as views) stating
 # what the jobs above return; the tests compare each job with its SQL.
@@ -798,3 +851,18 @@ SELECT CAST(strftime(t, '%Y%m%d') AS INTEGER) AS local_day,
        CAST(hour(t) AS INTEGER) AS local_hour, count(*) AS cnt,
        CAST(sum(amt) AS DECIMAL(28,5)) AS amt
 FROM local GROUP BY local_day, local_hour"""
+
+ORDER_ARRIVAL_LAG_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT CAST((epoch(strptime(CAST(yyyymmdd AS VARCHAR), '%Y%m%d'))
+             + hour * 3600) // 3600 - "timestamp" // 3600 AS INTEGER)
+         AS lag_hours,
+       count(*) AS cnt
+FROM parsed WHERE valid GROUP BY lag_hours"""
+
+ORDER_REPEATED_LINES_SQL = PARSED_ORDER_LOG_SQL + """
+SELECT line, count(*) AS copies,
+       min({'f': file_name, 'n': line_no}).f AS first_file,
+       min({'f': file_name, 'n': line_no}).n AS first_line_no,
+       max({'f': file_name, 'n': line_no}).f AS last_file,
+       max({'f': file_name, 'n': line_no}).n AS last_line_no
+FROM parsed WHERE valid GROUP BY line HAVING count(*) > 1"""

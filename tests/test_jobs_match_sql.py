@@ -28,6 +28,8 @@ CASES = [
     (orders.order_reconciliation, orders.ORDER_RECONCILIATION_SQL),
     (orders.order_parameterized_count, orders.ORDER_PARAMETERIZED_COUNT_SQL),
     (orders.order_local_hour_counts, orders.ORDER_LOCAL_HOUR_COUNTS_SQL),
+    (orders.order_arrival_lag, orders.ORDER_ARRIVAL_LAG_SQL),
+    (orders.order_repeated_lines, orders.ORDER_REPEATED_LINES_SQL),
     (customers.customer_cleansing, customers.CUSTOMER_CLEANSING_SQL),
     (customers.customer_count_by_country,
      customers.CUSTOMER_COUNT_BY_COUNTRY_SQL),
