@@ -118,7 +118,7 @@ def compact_partitions(spark: SparkSession, table: str, keys: Sequence[str],
     compact_into(rows, out_dir, keys, max_files)
     for values in moved:
         relocate_partition(spark, table, values,
-                           hive_style_path(out_dir, values))
+                           partition_folder(out_dir, values))
     spark.catalog.refreshTable(table)
     return moved
 
@@ -214,7 +214,7 @@ def partition_values(df: DataFrame, keys: Sequence[str]) -> list[dict]:
     return [row.asDict() for row in rows]
 
 
-def hive_style_path(root: str, values: dict) -> str:
+def partition_folder(root: str, values: dict) -> str:
     """The ``k=v/k=v`` folder of one partition under ``root``."""
     return root.rstrip("/") + "/" + "/".join(
         f"{k}={v}" for k, v in values.items())

@@ -451,7 +451,7 @@ def order_partition_register(spark: SparkSession, data_dir: str) -> DataFrame:
     values = wh.partition_values(
         spark.read.schema(LANDED_SCHEMA + ", yyyymmdd int, hour int")
         .option("lineSep", "\n").csv(landing), HOURLY_KEYS)
-    locations = [(v, wh.hive_style_path(landing, v)) for v in values]
+    locations = [(v, wh.partition_folder(landing, v)) for v in values]
     wh.register_partitions(spark, table, locations)
     wh.register_partitions(spark, table, locations)
     return spark.table(table).groupBy("yyyymmdd", "hour").agg(

@@ -170,7 +170,7 @@ def stock_split_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for exchange in exchanges:
         name = "stocks_" + str(exchange).lower()
-        location = wh.hive_style_path(root, {"exchange": exchange})
+        location = wh.partition_folder(root, {"exchange": exchange})
         spark.sql(f"CREATE TABLE {db}.`{name}` ({schema}) USING parquet"
                   f" LOCATION {wh.sql_string(location)}")
         parts.append(spark.table(f"{db}.`{name}`").select(

@@ -71,15 +71,15 @@ def test_daily_report_keeps_unknown_products_and_counts_repeats(spark):
     line77 = GOOD.replace("|5|5|", "|77|5|")
     rows = [(20240420, 2, "f1", 1, GOOD), (20240420, 2, "f1", 2, line6),
             (20240420, 3, "f2", 1, line6), (20240420, 3, "f2", 2, line77)]
-    products = [(5, "Hadoop Book", Decimal("9.99"), "Books", None),
-                (6, "Hive Book", Decimal("8.99"), "Books", None)]
+    products = [(5, "Atlas Book", Decimal("9.99"), "Books", None),
+                (6, "Beacon Book", Decimal("8.99"), "Books", None)]
     folder = write_tables(spark, {"order_log": (rows, ORDER_LOG_SCHEMA),
                                   "products": (products, PRODUCTS_SCHEMA)})
     out = orders.daily_product_sales(spark, folder).collect()
     got = [(r.productid, r.cnt, r.qty, str(r.amt), r.productname) for r in out]
     # Quantity descending; products 5 and 77 tie, and their order is open.
-    assert got[0] == (6, 2, 16, "257.98000", "Hive Book")
-    assert set(got[1:]) == {(5, 1, 7, "105.99000", "Hadoop Book"),
+    assert got[0] == (6, 2, 16, "257.98000", "Beacon Book")
+    assert set(got[1:]) == {(5, 1, 7, "105.99000", "Atlas Book"),
                             (77, 1, 7, "105.99000", None)}
 
 
