@@ -441,19 +441,31 @@ def order_partition_register(spark: SparkSession, data_dir: str) -> DataFrame:
     with their file and line counts read through that table.
 
     Partitions are registered by dropping any earlier entry and adding the
-    folder by path, twice, to show that re-registering changes nothing.
+    folder by path, twice, to show that re-registering changes nothing.  The
+    earliest hour lands in a separate folder, as a moved folder would, and its
+    partition is then pointed at that folder by path; no line is copied.
     """
     configure(spark)
     log = order_log(spark, data_dir)
-    landing = land_lines(log, new_folder(spark, "order_landing"))
+    values = wh.partition_values(log, HOURLY_KEYS)
+    if not values:
+        return spark.createDataFrame(
+            [], "yyyymmdd int, hour int, files bigint, lines bigint")
+    moved = values[0]
+    in_moved = (F.col("yyyymmdd") == moved["yyyymmdd"]) \
+        & (F.col("hour") == moved["hour"])
+    landing = new_folder(spark, "order_landing")
+    elsewhere = new_folder(spark, "order_landing_moved")
+    wh.run_concurrently([
+        lambda: land_lines(log.where(~in_moved), landing),
+        lambda: land_lines(log.where(in_moved), elsewhere)])
     table = external_landing_table(
         spark, wh.unique_table_name("order_landing"), landing)
-    values = wh.partition_values(
-        spark.read.schema(LANDED_SCHEMA + ", yyyymmdd int, hour int")
-        .option("lineSep", "\n").csv(landing), HOURLY_KEYS)
     locations = [(v, wh.partition_folder(landing, v)) for v in values]
     wh.register_partitions(spark, table, locations)
     wh.register_partitions(spark, table, locations)
+    wh.relocate_partition(spark, table, moved,
+                          wh.partition_folder(elsewhere, moved))
     return spark.table(table).groupBy("yyyymmdd", "hour").agg(
         F.count_distinct("file_name").cast("bigint").alias("files"),
         F.count(F.lit(1)).cast("bigint").alias("lines"))
