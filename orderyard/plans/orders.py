@@ -205,11 +205,15 @@ def daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly sales summary per product name, written to its own output."""
+    """Hourly sales summary per product name, written to its own output.
+
+    The summary is computed from the valid parsed lines directly (the same
+    rows the hourly store holds), so no hourly store has to be written just
+    to be read back; :func:`product_sales_by_hour_and_name` works the same on
+    a stored hourly table.
+    """
     configure(spark)
-    store_dir = new_folder(spark, "order_hourly")
-    load_hourly_store(order_log(spark, data_dir), store_dir)
-    store = read_hourly_store(spark, store_dir)
+    store = valid_orders(order_log(spark, data_dir), keep=HOURLY_KEYS)
     out = new_folder(spark, "order_summary_hourly")
     product_sales_by_hour_and_name(store, products(spark, data_dir)) \
         .write.mode("overwrite").parquet(out)
