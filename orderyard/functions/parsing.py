@@ -77,14 +77,18 @@ def with_order_fields(df: DataFrame, line: str = "line") -> DataFrame:
     A line is valid when it has exactly eight pipe-separated fields, a
     non-empty date, integer ids, day, timestamp and quantity, and a price and
     amount that fit their decimal types.  Fields are trimmed of spaces, tabs
-    and carriage returns first.  The line is split once; every field reads
-    from that one array.
+    and carriage returns first.  The line is split once; every field is
+    trimmed from that one array, all in generated code.
     """
-    fields = df.withColumn("_fields", trimmed_fields(F.col(line)))
-    typed = fields.select(
+    parts = df.withColumn("_parts", split_fields(F.col(line)))
+    fields = parts.select(
         *[F.col(f"`{c}`") for c in df.columns],
-        F.size("_fields").alias("field_count"),
-        *[typed_field(F.get(F.col("_fields"), i), type_name).alias(name)
+        F.size("_parts").alias("field_count"),
+        *[F.btrim(F.get(F.col("_parts"), i), F.lit(FIELD_PADDING))
+          .alias(f"_f{i}") for i in range(len(ORDER_LOG_FIELDS))])
+    typed = fields.select(
+        *[F.col(f"`{c}`") for c in df.columns], "field_count",
+        *[typed_field(F.col(f"_f{i}"), type_name).alias(name)
           for i, (name, type_name) in enumerate(ORDER_LOG_FIELDS)])
     ok = (F.col("field_count") == len(ORDER_LOG_FIELDS)) \
         & (F.length(F.col("date")) > 0)
