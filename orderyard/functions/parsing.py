@@ -47,13 +47,6 @@ def typed_field(text: Column, type_name: str) -> Column:
     return text.try_cast(type_name)
 
 
-def trimmed_fields(line: Column, sep: str = "|",
-                   padding: str = FIELD_PADDING) -> Column:
-    """The fields of a line as an array, each trimmed of ``padding``."""
-    return F.transform(split_fields(line, sep),
-                       lambda field: F.btrim(field, F.lit(padding)))
-
-
 def keep_flagged(df: DataFrame, flag: str, keep_flag: bool = True,
                  drop_flag: bool = True) -> DataFrame:
     """Rows of ``df`` whose boolean column ``flag`` equals ``keep_flag``.

@@ -248,3 +248,12 @@ def test_non_space_chars_count_code_points(spark):
     df = spark.createDataFrame([("日本 語\n\r\n",)], "t string")
     assert df.select(text.non_space_chars(F.col("t")).alias("n")) \
         .collect()[0].n == 6
+
+
+def test_customer_reports_share_one_cached_cleansing(spark):
+    folder = customer_folder(spark)
+    reports = customers.customer_reports(spark, folder)
+    assert set(reports) == {"customer_credit_stats", "customer_names_by_initial",
+                            "customer_count_by_state", "customer_names_by_state"}
+    stats = reports["customer_credit_stats"].collect()[0]
+    assert (stats.total, stats.cnt) == (101.0, 4)
