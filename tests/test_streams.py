@@ -73,3 +73,12 @@ def test_windows_count_every_line_once_per_window(spark, tmp_path):
     sliding = streams.stream_window_count(
         spark, landing, str(tmp_path / "s"), str(tmp_path / "cks"))
     assert sum(r.cnt for r in sliding.collect()) == 30 * 3
+
+
+def test_database_sink_resumes_on_existing_tables(spark, tmp_path):
+    landing = land(str(tmp_path / "landing"))
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
+    checkpoint = str(tmp_path / "ck")
+    first = db_sink.stream_db_totals(spark, landing, url, checkpoint)
+    again = db_sink.stream_db_totals(spark, landing, url, checkpoint)
+    assert sorted(first.collect()) == sorted(again.collect())
