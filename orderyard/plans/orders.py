@@ -575,14 +575,18 @@ def load_orc_and_parquet(stage: DataFrame, orc_dir: str,
                          parquet_dir: str) -> None:
     """Load staged days into an ORC and a Parquet copy from one read.
 
-    The staged rows are persisted (memory, spilling to disk) while both
-    copies are written, and released afterwards.  Each copy is partitioned by
-    day and only the staged days are replaced.
+    The staged rows are read once into a persisted copy (memory, spilling to
+    disk), then both copies are written from it as concurrent jobs, and the
+    persisted rows are released.  Each copy is partitioned by day and only
+    the staged days are replaced.
     """
     staged = stage.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        wh.write_partitioned(staged, orc_dir, ["yyyymmdd"], fmt="orc")
-        wh.write_partitioned(staged, parquet_dir, ["yyyymmdd"])
+        staged.count()
+        wh.run_concurrently([
+            lambda: wh.write_partitioned(staged, orc_dir, ["yyyymmdd"],
+                                         fmt="orc"),
+            lambda: wh.write_partitioned(staged, parquet_dir, ["yyyymmdd"])])
     finally:
         staged.unpersist()
 
