@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,17 @@ def run_concurrently(jobs: Sequence[Callable[[], object]]) -> list:
         return [f.result() for f in futures]
 
 
+def holds_files(spark: SparkSession, path: str, schema: str,
+                fmt: str = "parquet") -> bool:
+    """Whether a store folder already holds data files (a missing folder
+    holds none).  Only file names are listed; no data is read."""
+    try:
+        return len(spark.read.format(fmt).schema(schema).load(path)
+                   .inputFiles()) > 0
+    except AnalysisException:
+        return False
+
+
 def read_store(spark: SparkSession, path: str, schema: str,
                fmt: str = "parquet", **options) -> DataFrame:
     """Read a partitioned store back under its declared schema."""

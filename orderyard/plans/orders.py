@@ -62,6 +62,10 @@ def load_hourly_store(log: DataFrame, store_dir: str | None,
     Either output may be skipped by passing ``None``; the two writes run as
     concurrent Spark jobs.
     """
+    spark = log.sparkSession
+    # Stale rows can only survive in a store that already held data.
+    reload = store_dir is not None and quarantine_dir is not None \
+        and wh.holds_files(spark, store_dir, STORE_SCHEMA)
     writes = []
     if store_dir is not None:
         writes.append(lambda: wh.write_partitioned(
@@ -72,8 +76,7 @@ def load_hourly_store(log: DataFrame, store_dir: str | None,
         writes.append(lambda: wh.write_partitioned(bad, quarantine_dir,
                                                    HOURLY_KEYS))
     wh.run_concurrently(writes)
-    if store_dir is not None and quarantine_dir is not None:
-        spark = log.sparkSession
+    if reload:
         wh.clear_partitions(
             spark, store_dir, STORE_SCHEMA, HOURLY_KEYS,
             partitions_without_valid_lines(
