@@ -7,10 +7,10 @@ time).  Every job parses with the same expressions
 (:func:`orderyard.functions.parsing.with_order_fields`), so a line is valid or
 invalid in the same way everywhere.
 
-Each job takes the session and the folder holding the input tables, writes
-what it is meant to write under the session's shared folder
-(:func:`orderyard.session.new_folder`), and returns its result as a
-DataFrame read back from what it wrote.
+Each job takes the session and the folder holding the input tables.  Jobs
+that store something write it under the session's shared folder
+(:func:`orderyard.session.new_folder`) and return it read back from what they
+wrote; report-only jobs return their result directly.
 """
 
 from __future__ import annotations
