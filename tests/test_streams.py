@@ -82,3 +82,14 @@ def test_database_sink_resumes_on_existing_tables(spark, tmp_path):
     first = db_sink.stream_db_totals(spark, landing, url, checkpoint)
     again = db_sink.stream_db_totals(spark, landing, url, checkpoint)
     assert sorted(first.collect()) == sorted(again.collect())
+
+
+def test_watermarked_windows_match_unbounded_ones_on_timely_data(spark,
+                                                                 tmp_path):
+    landing = land(str(tmp_path / "landing"))
+    plain = streams.stream_window_revenue(
+        spark, landing, str(tmp_path / "a"), str(tmp_path / "cka"))
+    bounded = streams.stream_window_revenue(
+        spark, landing, str(tmp_path / "b"), str(tmp_path / "ckb"),
+        watermark="3 days")
+    assert sorted(bounded.collect()) == sorted(plain.collect())
