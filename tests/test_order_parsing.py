@@ -137,3 +137,32 @@ def test_reload_with_only_bad_lines_empties_that_partition(spark, tmp_path):
     assert hours == [14]
     bad = orders.read_quarantine(spark, quarantine).collect()
     assert [(r.hour, r.reason) for r in bad] == [(13, "bad_value")]
+
+
+def test_clustered_store_keeps_customers_together_and_in_time_order(spark,
+                                                                    sf_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    df = orders.order_store_cluster_by_customer(spark, sf_dir)
+    files = df.select("yyyymmdd", "customerid", "timestamp",
+                      F.col("_metadata.file_path").alias("f"),
+                      F.col("_metadata.row_index").alias("i"))
+    spread = files.groupBy("yyyymmdd", "customerid") \
+        .agg(F.count_distinct("f").alias("n")).where("n > 1")
+    assert spread.count() == 0
+    order = Window.partitionBy("f", "customerid").orderBy("i")
+    backwards = files.withColumn("prev", F.lag("timestamp").over(order)) \
+        .where(F.col("prev") > F.col("timestamp"))
+    assert backwards.count() == 0
+
+
+def test_event_time_load_empty_input_changes_nothing(spark, tmp_path):
+    from orderyard.functions.parsing import valid_orders
+    rows = valid_orders(spark.createDataFrame(log_rows(), ORDER_LOG_SCHEMA))
+    store = str(tmp_path / "events")
+    orders.load_by_event_time(rows, store)
+    before = sorted(spark.read.parquet(store).collect())
+    orders.load_by_event_time(rows.limit(0), store)
+    assert sorted(spark.read.parquet(store).collect()) == before
+    orders.load_by_event_time(rows, store, mode="append")
+    assert spark.read.parquet(store).count() == 2 * len(before)
