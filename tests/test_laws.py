@@ -57,3 +57,21 @@ def test_tweet_store_is_snappy_parquet_by_landing_hour(spark, sf_dir):
         F.col("_metadata.file_path").alias("f")).distinct().collect()]
     assert names and all(n.endswith(".snappy.parquet") for n in names)
     assert all("/year=" in n and "/hour=" in n for n in names)
+
+
+def test_row_count_equals_distinct_row_keys(spark, sf_dir):
+    from orderyard.plans import cells
+    versions = cells.cells_current_versions(spark, sf_dir)
+    rows = cells.cells_row_count(spark, sf_dir).collect()[0].rows
+    assert rows == versions.select("row_key").distinct().count()
+
+
+def test_state_counts_sum_to_the_cleansed_rows(spark, sf_dir):
+    from orderyard.plans import customers
+    clean = customers.customer_cleansing(spark, sf_dir)
+    try:
+        total = clean.count()
+    finally:
+        clean.unpersist()
+    by_state = customers.customer_count_by_state(spark, sf_dir)
+    assert by_state.agg(F.sum("cnt")).collect()[0][0] == total
