@@ -93,3 +93,25 @@ def test_watermarked_windows_match_unbounded_ones_on_timely_data(spark,
         spark, landing, str(tmp_path / "b"), str(tmp_path / "ckb"),
         watermark="3 days")
     assert sorted(bounded.collect()) == sorted(plain.collect())
+
+
+def test_landing_after_restart_has_every_line_once(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    land(root, files=3)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    first = streams.stream_landing(spark, root, out, checkpoint)
+    assert first.count() == 3 * 6
+    # More made-up files arrive after the stop; the restart picks up only them.
+    later = str(tmp_path / "later")
+    land(later, files=6)
+    for f in range(3, 6):
+        name = f"file_name=orders-{f:02d}.log"
+        hour = f"hour={13 + f % 2}"
+        os.makedirs(os.path.join(root, "yyyymmdd=20240301", hour),
+                    exist_ok=True)
+        os.rename(os.path.join(later, "yyyymmdd=20240301", hour, name),
+                  os.path.join(root, "yyyymmdd=20240301", hour, name))
+    again = streams.stream_landing(spark, root, out, checkpoint)
+    lines = [tuple(r) for r in again.collect()]
+    assert len(lines) == 6 * 6
+    assert again.where("line LIKE 'Fri%'").distinct().count() == 6 * 5
