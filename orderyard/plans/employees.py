@@ -296,8 +296,18 @@ def emp_nested_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # JSON with an inferred schema
 
-JSON_COLUMNS = ["address", "bday", "dept_id", "id", "mgr", "name", "salary",
-                "tax"]
+# Columns of the JSON load with the types inference gives them; a column
+# absent from every record reads as NULL of this type.
+JSON_COLUMNS = {
+    "address": "struct<city:string,state:string,street:string,zip:bigint>",
+    "bday": "string",
+    "dept_id": "bigint",
+    "id": "bigint",
+    "mgr": "array<string>",
+    "name": "string",
+    "salary": "double",
+    "tax": "struct<Federal:double,Insurance:double,State:double>",
+}
 
 
 def emp_json_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +327,8 @@ def emp_json_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
     widened.write.mode("overwrite").json(out)
     loaded = spark.read.json(out)
     return loaded.select(*[c if c in loaded.columns
-                           else F.lit(None).alias(c) for c in JSON_COLUMNS])
+                           else F.lit(None).cast(t).alias(c)
+                           for c, t in JSON_COLUMNS.items()])
 
 
 # --------------------------------------------------------------------------
