@@ -226,7 +226,18 @@ def partition_values(df: DataFrame, keys: Sequence[str]) -> list[dict]:
     return [row.asDict() for row in rows]
 
 
+# Characters Spark escapes as %XX in partition folder names.
+PATH_ESCAPED = set(chr(c) for c in range(0x01, 0x20)) | set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def escape_path_value(value) -> str:
+    """A partition value as Spark writes it into a ``k=v`` folder name."""
+    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    return "".join(f"%{ord(ch):02X}" if ch in PATH_ESCAPED else ch
+                   for ch in text)
+
+
 def partition_folder(root: str, values: dict) -> str:
     """The ``k=v/k=v`` folder of one partition under ``root``."""
     return root.rstrip("/") + "/" + "/".join(
-        f"{k}={v}" for k, v in values.items())
+        f"{k}={escape_path_value(v)}" for k, v in values.items())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 from orderyard.functions.parsing import invalid_orders, valid_orders
@@ -166,3 +167,14 @@ def test_event_time_load_empty_input_changes_nothing(spark, tmp_path):
     assert sorted(spark.read.parquet(store).collect()) == before
     orders.load_by_event_time(rows, store, mode="append")
     assert spark.read.parquet(store).count() == 2 * len(before)
+
+
+def test_partition_folder_matches_spark_escaping(spark, tmp_path):
+    # Made-up partition values with characters Spark escapes in paths.
+    values = ["EX/A", "B:1", "c=d", "p%q", "plain"]
+    df = spark.createDataFrame([(v, 1) for v in values], "ex string, n int")
+    root = str(tmp_path / "store")
+    df.write.partitionBy("ex").parquet(root)
+    for v in values:
+        folder = wh.partition_folder(root, {"ex": v})
+        assert os.path.isdir(folder), folder
