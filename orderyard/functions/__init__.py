@@ -1 +1 @@
-"""functions package."""
+"""Column expressions that parse landed text into typed fields."""

@@ -1 +1 @@
-"""sources package."""
+"""Readers for external sources: parallel database imports into Avro."""

@@ -1 +1,2 @@
-"""streaming package."""
+"""Structured Streaming jobs over landed order files and an exactly-once
+database sink."""
