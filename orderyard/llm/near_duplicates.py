@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderyard.llm.components import connected_components
-from orderyard.llm.stash import stash
+from orderyard.llm.stash import lookup, stash
 from orderyard.llm.textbytes import (chunks, mix, shingle_hashes, word_hashes)
 from orderyard.session import read_table
 
@@ -192,9 +192,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5,
 def _components(docs: DataFrame, crowd: DataFrame, nodes: DataFrame,
                 shingle_words: int, percent: int) -> DataFrame | None:
     """Components (node, root) of the confirmed links; None without links."""
-    keys = nodes.select("text_key").distinct()
-    if keys.count() <= KEY_LIMIT:
-        keys = F.broadcast(keys)
+    keys = lookup(nodes.select("text_key").distinct(), KEY_LIMIT)
     texts = stash(docs.join(keys, "text_key", "left_semi")
                   .dropDuplicates(["text_key"]).select("text_key", "text")
                   .join(nodes.select("node", "text_key"), "text_key")

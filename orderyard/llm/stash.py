@@ -9,6 +9,7 @@ Whoever owns that folder decides how long the tables stay.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderyard.session import new_folder
 
@@ -18,3 +19,13 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def lookup(df: DataFrame, rows_limit: int) -> DataFrame:
+    """``df`` marked for sending to every task if it has few enough rows.
+
+    Beyond the limit the join that uses it is an ordinary shuffled one, with
+    the same result.
+    """
+    small = df.limit(rows_limit + 1).count() <= rows_limit
+    return F.broadcast(df) if small else df
