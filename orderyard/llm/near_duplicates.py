@@ -146,17 +146,8 @@ def sketch_limit(similarity: float) -> int:
     return round(SKETCH_BITS / 2 * (1 - spread))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5,
-                    percent: int = 80) -> DataFrame:
-    """Group the rows of ``docs`` (doc_id, text) by near-equal text.
-
-    Returns doc_id, n_shingles, component_id (the smallest doc_id of the
-    group) and kept (whether the row has that id) for every row.  A text that
-    is null, empty or only white space has no shingles, is linked with nothing
-    and is its own component.  Rows that repeat a doc_id are grouped by their
-    own texts; null ids count only if a group has no other.  Columns other
-    than doc_id and text are not read.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Rows doc_id, text_key, n_shingles and root, which names the group."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                        F.xxhash64("text").alias("text_key"))
     signed = stash(docs.mapInArrow(_signatures(shingle_words),
@@ -174,12 +165,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5,
                                        F.first("sketch").alias("sketch")),
                   "nodes")
     roots = _components(docs, crowd, nodes, shingle_words, percent)
-    own = signed.select("doc_id", "n_shingles", "node")
-    if roots is not None:
-        own = own.join(roots, "node", "left")
-    else:
-        own = own.withColumn("root", F.lit(None).cast("bigint"))
-    own = own.withColumn("root", F.coalesce("root", "node"))
+    own = signed.select("doc_id", "text_key", "n_shingles", "node")
+    if roots is None:
+        return own.withColumnRenamed("node", "root")
+    return own.join(roots, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("root", "node").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5,
+                    percent: int = 80) -> DataFrame:
+    """Group the rows of ``docs`` (doc_id, text) by near-equal text.
+
+    Returns doc_id, n_shingles, component_id (the smallest doc_id of the
+    group) and kept (whether the row has that id) for every row.  A text that
+    is null, empty or only white space has no shingles, is linked with nothing
+    and is its own component.  Rows that repeat a doc_id are grouped by their
+    own texts; null ids count only if a group has no other.  Columns other
+    than doc_id and text are not read.
+    """
+    own = _grouped(docs, shingle_words, percent)
     first = (own.filter("root is not null").groupBy("root")
              .agg(F.min("doc_id").alias("first_id")))
     return (own.join(first, "root", "left")
@@ -189,6 +193,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5,
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5,
+                         percent: int = 80) -> DataFrame:
+    """Keep one row of every group of near-equal texts, with all its columns.
+
+    The row with the smallest doc_id stays (a null id only if the group has no
+    other), and one of rows that repeat both doc_id and text.  Texts without
+    words are all kept.
+    """
+    own = _grouped(docs, shingle_words, percent).filter("root is not null")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    top = own.groupBy("root").agg(F.min(order).alias("top"))
+    rows = (own.groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("n"))
+            .join(top, "root")
+            .select("doc_id", "text_key", "n", (order != F.col("top")).alias("extra")))
+    rows = stash(rows.filter("extra or n > 1"), "extra-rows")
+
+    def among(df: DataFrame) -> Column:
+        return (F.col("doc_id").eqNullSafe(df["id"])
+                & (F.xxhash64("text") == df["text_key"]))
+
+    extra = lookup(rows.select(F.col("doc_id").alias("id"), "text_key"), KEY_LIMIT)
+    repeated = lookup(rows.filter("not extra").select(F.col("doc_id").alias("id"),
+                                                      "text_key"), KEY_LIMIT)
+    once = docs.join(extra, among(extra), "left_anti")
+    return once.union(docs.join(repeated, among(repeated), "left_semi")
+                      .dropDuplicates(["doc_id", "text"]))
+
+
 def _components(docs: DataFrame, crowd: DataFrame, nodes: DataFrame,
                 shingle_words: int, percent: int) -> DataFrame | None:
     """Components (node, root) of the confirmed links; None without links."""

@@ -101,17 +101,17 @@ class RangeHash:
         return mix((self.sums[width:] - self.sums[:n]) * self.inverse[:n])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE
                 ) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a run of texts, with ASCII capitals made small.
 
-    Words are the runs of bytes between white space.  Returns the hashes in
-    text order and, for each text, where its words begin (one more at the
-    end).
+    Words are the runs of bytes between ``gaps``, which is white space unless
+    another table of bytes is given.  Returns the hashes in text order and,
+    for each text, where its words begin (one more at the end).
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     edges = offsets[:-1][np.diff(offsets) > 0]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
