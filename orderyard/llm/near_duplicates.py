@@ -5,9 +5,10 @@ similarity of at least the threshold.  The steps are:
 
 1. Every document gets MinHash samples of its shingle set.  Documents with the
    same set become one node, so exact copies never meet each other again.
-2. The samples are cut into bands; nodes that agree in a whole band share a
-   bucket.  The samples are also folded into an odd sketch: sample ``i`` flips
-   one bit of a short bitmap.  The population count of two XORed sketches
+   The samples are cut into bands; nodes that agree in a whole band share a
+   bucket.
+2. Nodes that share a bucket get an odd sketch: each of many further samples
+   flips one bit of a bitmap.  The population count of two XORed sketches
    tells a high similarity precisely, at a few machine words per node.
 3. In every bucket all nodes are first held against one pivot node, which
    costs one pair per member however large the bucket is.  Pairs whose
@@ -15,6 +16,8 @@ similarity of at least the threshold.  The steps are:
    confirmed links are merged into components.
 4. Whatever pair of a bucket still lies in two different components is then
    examined as well, so no link that would join two components is missed.
+   Shingles that no other such node has can't be shared; counting them rules
+   out most of these pairs before their sketches are compared.
 
 With 32 bands of 5 samples a pair at similarity 0.8 is missed with a chance of
 about 3 in a million, and a more similar pair with less.
@@ -37,8 +40,11 @@ from orderyard.session import read_table
 
 BANDS = 32
 BAND_SAMPLES = 5
-SAMPLES = BANDS * BAND_SAMPLES
-SKETCH_BITS = 512
+SKETCH_SAMPLES = 1024
+SKETCH_BITS = 2048
+
+# How far a sketch may put a pair below its similarity: over 4 deviations.
+SKETCH_SLACK = 0.08
 
 # Pivot rounds before the remaining pairs are examined one by one.
 PIVOT_ROUNDS = 3
@@ -47,9 +53,22 @@ PIVOT_ROUNDS = 3
 KEY_LIMIT = 1_000_000
 
 SIGNATURE_SCHEMA = ("doc_id bigint, text_key bigint, n_shingles bigint,"
-                    " node bigint, bands array<bigint>, sketch array<bigint>")
+                    " node bigint, bands array<bigint>")
+
+MULTIPLIERS = mix(np.arange(1, SKETCH_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+
 
-MULTIPLIERS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+def _samples(hashes: np.ndarray, begins: np.ndarray, count: int) -> np.ndarray:
+    """MinHash samples of each shingle set; zeros for an empty set."""
+    out = np.zeros((len(begins) - 1, count), np.uint64)
+    multipliers = MULTIPLIERS[:count, None]
+    # Long sets go through in pieces that stay in cache.
+    piece = (1 << 18) // count
+    for i in np.flatnonzero(np.diff(begins)):
+        own = hashes[begins[i]:begins[i + 1]]
+        out[i] = np.min([(multipliers * own[k:k + piece]).min(axis=1)
+                         for k in range(0, len(own), piece)], axis=0)
+    return mix(out + MULTIPLIERS[:count])
 
 
 def _signatures(shingle_words: int):
@@ -64,25 +83,14 @@ def _signatures(shingle_words: int):
                                                 shingle_words)
                 size = np.diff(begins)
                 full = np.flatnonzero(size)
-                samples = np.zeros((n, SAMPLES), np.uint64)
                 node = np.zeros(n, np.uint64)
-                for i in full:
-                    own = hashes[begins[i]:begins[i + 1]]
-                    # Long sets go through in pieces that stay in cache.
-                    samples[i] = np.min(
-                        [(MULTIPLIERS[:, None] * own[k:k + 2048]).min(axis=1)
-                         for k in range(0, len(own), 2048)], axis=0)
                 if len(full):
                     node[full] = mix(
                         np.add.reduceat(mix(hashes), begins[full])
                         ^ np.bitwise_xor.reduceat(hashes, begins[full]))
-                samples = mix(samples + MULTIPLIERS)
+                samples = _samples(hashes, begins, BANDS * BAND_SAMPLES)
                 band = mix((samples.reshape(n, BANDS, BAND_SAMPLES) * powers)
                            .sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
-                parity = np.zeros((n, SKETCH_BITS), np.uint8)
-                bit = (samples % np.uint64(SKETCH_BITS)).astype(np.int64)
-                np.add.at(parity, (np.arange(n)[:, None], bit), 1)
-                sketch = np.packbits(parity & 1, axis=1).view(np.int64)
                 none = pa.array(size == 0)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(low, n),
@@ -90,16 +98,32 @@ def _signatures(shingle_words: int):
                     pa.array(size.astype(np.int64)),
                     pa.array(node.view(np.int64), mask=size == 0),
                     _lists(band.view(np.int64), none),
-                    _lists(sketch, none),
-                ], names=["doc_id", "text_key", "n_shingles", "node", "bands",
-                          "sketch"])
+                ], names=["doc_id", "text_key", "n_shingles", "node", "bands"])
     return sign
 
 
+def _sketches(shingle_words: int):
+    """Task that adds shingle count and odd sketch to (node, text)."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, offsets in chunks(batch.column("text")):
+                hashes, begins = shingle_hashes(*word_hashes(data, offsets),
+                                                shingle_words)
+                bit = _samples(hashes, begins, SKETCH_SAMPLES) % np.uint64(SKETCH_BITS)
+                parity = np.stack([np.bincount(row, minlength=SKETCH_BITS) & 1
+                                   for row in bit.astype(np.int64)]).astype(np.uint8)
+                part = batch.slice(low, high - low)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(np.diff(begins)),
+                     _lists(np.packbits(parity, axis=1).view(np.int64))],
+                    names=["node", "text", "size", "sketch"])
+    return sketch
+
+
 BAND_WEIGHT = 0xD6E8FEB86659FD93
 
 
-def _lists(rows: np.ndarray, none: pa.Array) -> pa.Array:
+def _lists(rows: np.ndarray, none: pa.Array | None = None) -> pa.Array:
     width = rows.shape[1]
     return pa.ListArray.from_arrays(
         pa.array(np.arange(0, rows.size + 1, width, dtype=np.int32)),
@@ -142,7 +166,7 @@ def sketch_distance(a: Column | str, b: Column | str) -> Column:
 
 def sketch_limit(similarity: float) -> int:
     """Expected differing bits of two sets of the given similarity."""
-    spread = math.exp(-4 * SAMPLES * (1 - similarity) / SKETCH_BITS)
+    spread = math.exp(-4 * SKETCH_SAMPLES * (1 - similarity) / SKETCH_BITS)
     return round(SKETCH_BITS / 2 * (1 - spread))
 
 
@@ -161,9 +185,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     crowd = stash(banded.join(shared, "bucket").distinct(), "buckets")
     nodes = stash(signed.join(crowd.select("node").distinct(), "node")
                   .groupBy("node").agg(F.min("text_key").alias("text_key"),
-                                       F.first("n_shingles").alias("size"),
-                                       F.first("sketch").alias("sketch")),
-                  "nodes")
+                                       F.first("bands").alias("bands")), "nodes")
     roots = _components(docs, crowd, nodes, shingle_words, percent)
     own = signed.select("doc_id", "text_key", "n_shingles", "node")
     if roots is None:
@@ -228,9 +250,9 @@ def _components(docs: DataFrame, crowd: DataFrame, nodes: DataFrame,
     texts = stash(docs.join(keys, "text_key", "left_semi")
                   .dropDuplicates(["text_key"]).select("text_key", "text")
                   .join(nodes.select("node", "text_key"), "text_key")
-                  .select("node", "text"), "texts")
-    # Wide enough that a pair at the threshold passes at 4.5 deviations.
-    limit = sketch_limit(percent / 100 - 0.18)
+                  .select("node", "text")
+                  .mapInArrow(_sketches(shingle_words), "node bigint, text string,"
+                              " size bigint, sketch array<bigint>"), "texts")
     links = None
     roots = None
     for step in range(PIVOT_ROUNDS + 1):
@@ -249,14 +271,12 @@ def _components(docs: DataFrame, crowd: DataFrame, nodes: DataFrame,
         if step < PIVOT_ROUNDS:
             pairs = (members.join(open_buckets.select("bucket", "pivot"), "bucket")
                      .filter("root != pivot.root")
-                     .select(F.col("node").alias("x"),
-                             F.col("pivot.node").alias("y")))
+                     .select(F.col("node").alias("x"), F.col("pivot.node").alias("y")))
+            close = _close(_paired(pairs), texts, percent)
         else:
-            pairs = _remaining_pairs(members, open_buckets)
-        pairs = (pairs.select(F.least("x", "y").alias("a"),
-                              F.greatest("x", "y").alias("b")).distinct())
-        found = stash(_similar(pairs, nodes, texts, limit, shingle_words, percent),
-                      "confirmed")
+            close = _paired(_remaining_pairs(members, open_buckets, nodes, texts,
+                                             shingle_words, percent))
+        found = stash(_confirmed(close, texts, shingle_words, percent), "confirmed")
         if not found.take(1):
             continue
         links = found if links is None else links.union(found)
@@ -264,33 +284,80 @@ def _components(docs: DataFrame, crowd: DataFrame, nodes: DataFrame,
     return roots
 
 
-def _remaining_pairs(members: DataFrame, open_buckets: DataFrame) -> DataFrame:
-    """Pairs of a bucket whose nodes lie in different components.
+def _paired(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) with the smaller node first."""
+    return pairs.select(F.least("x", "y").alias("a"),
+                        F.greatest("x", "y").alias("b")).distinct()
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes, shareable shingles and sketches allow the similarity."""
+    shared = F.least(f"{a}.shareable", f"{b}.shareable")
+    return ((100 * shared
+             >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size") - shared))
+            & (sketch_distance(f"{a}.sketch", f"{b}.sketch")
+               <= sketch_limit(percent / 100 - SKETCH_SLACK)))
+
+
+def _explode(shingle_words: int):
+    """Task that lists the shingles of (node, text)."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node = batch.column("node").to_numpy()
+            for low, high, data, offsets in chunks(batch.column("text")):
+                hashes, begins = shingle_hashes(*word_hashes(data, offsets),
+                                                shingle_words)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(node[low:high], np.diff(begins))),
+                     pa.array(hashes.view(np.int64))], names=["node", "shingle"])
+    return explode
+
+
+def _close(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches are close enough."""
+    sketches = texts.select("node", F.struct(
+        "size", F.col("size").alias("shareable"), "sketch").alias("own"))
+    for end in "ab":
+        pairs = pairs.join(sketches.toDF(end, "own_" + end), end)
+    return pairs.filter(_may_link("own_a", "own_b", percent)).select("a", "b")
+
+
+def _remaining_pairs(members: DataFrame, open_buckets: DataFrame, nodes: DataFrame,
+                     texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Close pairs (x, y) of a bucket whose nodes lie in different components.
 
     The largest component of a bucket is not held against itself: every pair
     has at least one node outside it.
     """
-    members = members.join(open_buckets.select("bucket"), "bucket")
+    members = stash(members.join(open_buckets.select("bucket"), "bucket"), "open")
+    texts = texts.join(members.select("node").distinct(), "node")
+    single = (texts.select("node", "text")
+              .mapInArrow(_explode(shingle_words), "node bigint, shingle bigint")
+              .groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+              .filter("n = 1").groupBy("node").agg(F.count("*").alias("single")))
+    own = texts.join(single, "node", "left").join(nodes, "node").select("node", F.struct(
+        "size", (F.col("size") - F.coalesce("single", F.lit(0))).alias("shareable"),
+        "sketch", "bands").alias("own"))
+    members = members.join(stash(own, "open-nodes"), "node")
     main = (members.groupBy("bucket", "root").count().groupBy("bucket")
             .agg(F.max_by("root", F.struct("count", "root")).alias("main")))
     outside = (members.join(main, "bucket").filter("root != main")
-               .select("bucket", F.col("node").alias("x"),
-                       F.col("root").alias("root_x")))
-    return (outside.join(members, "bucket").filter("root_x != root")
+               .select(F.col("bucket").alias("bucket_x"), F.col("node").alias("x"),
+                       F.col("root").alias("root_x"),
+                       F.col("own").alias("own_x")))
+    # A pair that shares several buckets comes from the first of them alone.
+    common = F.array_compact(F.zip_with("own_x.bands", "own.bands",
+                                        lambda x, y: F.when(x == y, x)))
+    return (outside.join(members, (F.col("bucket_x") == F.col("bucket"))
+                         & (F.col("root_x") != F.col("root"))
+                         & _may_link("own_x", "own", percent)
+                         & (common[0] == F.col("bucket")))
             .select("x", F.col("node").alias("y")))
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, limit: int,
-             shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that pass the sketch test and then the full test."""
-    for end in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(end),
-                                        F.col("size").alias("size_" + end),
-                                        F.col("sketch").alias("sketch_" + end)), end)
-    close = (pairs.filter(100 * F.least("size_a", "size_b")
-                          >= percent * F.greatest("size_a", "size_b"))
-             .filter(sketch_distance("sketch_a", "sketch_b") <= limit)
-             .select("a", "b"))
+def _confirmed(close: DataFrame, texts: DataFrame, shingle_words: int, percent: int
+               ) -> DataFrame:
+    """The pairs (a, b) that pass the test on their full shingle sets."""
     for end in "ab":
         close = close.join(texts.select(F.col("node").alias(end),
                                         F.col("text").alias("text_" + end)), end)
