@@ -18,6 +18,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ BLOCK = 256
 # White-space-separated strings an encoder remembers before it starts anew.
 REMEMBERED = 400_000
 
+NO_MERGE = 1 << 60
+
 # Characters that Unicode calls white space.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 GAPS = regex.compile(f"[{WHITE}]+")
@@ -88,22 +91,17 @@ class Encoder(dict):
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Apply the merges to a list of symbols, lowest rank first."""
-        rank = self.ranks.get
-        while len(symbols) > 1:
-            pairs = list(zip(symbols, symbols[1:], strict=False))
-            best = min(pairs, key=lambda pair: rank(pair, 1 << 60))
-            if best not in self.ranks:
+        ranks = [self.ranks.get(pair, NO_MERGE) for pair in pairwise(symbols)]
+        while ranks:
+            lowest = min(ranks)
+            if lowest == NO_MERGE:
                 break
-            left, right = best
-            out, i, last = [], 0, len(symbols) - 1
-            while i <= last:
-                if i < last and symbols[i] == left and symbols[i + 1] == right:
-                    out.append(left + right)
-                    i += 2
-                else:
-                    out.append(symbols[i])
-                    i += 1
-            symbols = out
+            i = ranks.index(lowest)
+            symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+            del ranks[i]
+            for k in (i - 1, i):
+                if 0 <= k < len(ranks):
+                    ranks[k] = self.ranks.get((symbols[k], symbols[k + 1]), NO_MERGE)
         return symbols
 
     def word(self, word: str) -> Iterator[str]:
@@ -123,8 +121,11 @@ class Encoder(dict):
         yield from self.merged(symbols[at:])
 
     def __missing__(self, string: str) -> bytes:
-        plain = "".join(c.lower() for c in unicodedata.normalize("NFC", string))
-        ids = np.array([self.vocabulary[token] for piece in PIECES.findall(plain)
+        plain = unicodedata.normalize("NFC", string)
+        # A capital sigma has the same small letter wherever it stands.
+        plain = plain.replace("\u03a3", "\u03c3").lower()
+        pieces = [plain] if plain.isalpha() else PIECES.findall(plain)
+        ids = np.array([self.vocabulary[token] for piece in pieces
                         for token in self.word(piece)], np.int32).tobytes()
         if len(string) <= BLOCK:
             if len(self) >= REMEMBERED:
