@@ -138,3 +138,14 @@ def parsed_customers(df: DataFrame, line: str = "line",
     ok = (F.col("_n") == len(CUSTOMER_FIELDS)) & F.col("id").isNotNull() \
         & F.col("credit").isNotNull()
     return keep_flagged(out.withColumn("_ok", ok).drop("_n"), "_ok")
+
+
+# First and last second of the years 1 to 9999, which dates can hold.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+def event_seconds() -> Column:
+    """``timestamp`` where it is a date; NULL for any other 64-bit number,
+    such as milliseconds in place of seconds."""
+    seconds = F.col("timestamp")
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)

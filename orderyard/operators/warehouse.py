@@ -52,13 +52,12 @@ def run_concurrently(jobs: Sequence[Callable[[], object]]) -> list:
         return [f.result() for f in futures]
 
 
-def holds_files(spark: SparkSession, path: str, schema: str,
-                fmt: str = "parquet") -> bool:
-    """Whether a store folder already holds data files (a missing folder
-    holds none).  Only file names are listed; no data is read."""
+def holds_rows(spark: SparkSession, path: str, schema: str,
+               fmt: str = "parquet") -> bool:
+    """Whether a store folder already holds rows (a missing folder holds
+    none).  At most one row is read."""
     try:
-        return len(spark.read.format(fmt).schema(schema).load(path)
-                   .inputFiles()) > 0
+        return not spark.read.format(fmt).schema(schema).load(path).isEmpty()
     except AnalysisException:
         return False
 

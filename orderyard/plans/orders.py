@@ -19,8 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderyard.functions.parsing import (ORDER_LOG_COLUMNS, invalid_orders,
-                                         valid_orders)
+from orderyard.functions.parsing import (ORDER_LOG_COLUMNS, event_seconds,
+                                         invalid_orders, valid_orders)
 from orderyard.operators import warehouse as wh
 from orderyard.operators.joins import join_dimension
 from orderyard.session import configure, new_folder, read_table
@@ -54,50 +54,43 @@ def load_hourly_store(log: DataFrame, store_dir: str | None,
     """Parse landed lines into the hourly store; quarantine the rest.
 
     The store is Parquet partitioned by landing ``yyyymmdd`` and ``hour``.
-    Exactly the partitions present in ``log`` are replaced: those with valid
-    lines by dynamic partition overwrite, and those whose lines are all
-    invalid are emptied, so reloading a partition with the same lines changes
-    nothing and partitions not loaded are untouched.  Invalid lines go to a
-    quarantine store with the same partitioning and the reason they failed.
-    Either output may be skipped by passing ``None``; the two writes run as
-    concurrent Spark jobs.
+    Invalid lines go to a quarantine store with the same partitioning and the
+    reason they failed.  Exactly the partitions present in ``log`` are
+    replaced, in both stores: a partition that gets rows by dynamic partition
+    overwrite, and one that had rows but gets none now by emptying it.  So any
+    load leaves its partitions as a first load of the same lines would, and
+    partitions not loaded are untouched.  Either output may be skipped by
+    passing ``None``; the two writes run as concurrent Spark jobs.
     """
     spark = log.sparkSession
-    # Stale rows can only survive in a store that already held data.
-    reload = store_dir is not None and quarantine_dir is not None \
-        and wh.holds_files(spark, store_dir, STORE_SCHEMA)
-    writes = []
-    if store_dir is not None:
-        writes.append(lambda: wh.write_partitioned(
-            valid_orders(log, keep=HOURLY_KEYS), store_dir, HOURLY_KEYS))
-    if quarantine_dir is not None:
-        bad = invalid_orders(log).select(
-            *HOURLY_KEYS, "file_name", "line_no", "line", "reason")
-        writes.append(lambda: wh.write_partitioned(bad, quarantine_dir,
-                                                   HOURLY_KEYS))
-    wh.run_concurrently(writes)
-    if reload:
-        wh.clear_partitions(
-            spark, store_dir, STORE_SCHEMA, HOURLY_KEYS,
-            partitions_without_valid_lines(
-                log, read_quarantine(spark, quarantine_dir)))
+    good = valid_orders(log, keep=HOURLY_KEYS)
+    bad = invalid_orders(log).select(
+        *HOURLY_KEYS, "file_name", "line_no", "line", "reason")
+    outputs = [(path, schema, rows) for path, schema, rows in (
+        (store_dir, STORE_SCHEMA, good),
+        (quarantine_dir, QUARANTINE_SCHEMA, bad)) if path is not None]
+    # Only partitions that already hold rows can keep stale ones.
+    stale = [(path, schema, partitions_left_without_rows(
+        log, rows, wh.read_store(spark, path, schema)))
+        for path, schema, rows in outputs if wh.holds_rows(spark, path, schema)]
+    wh.run_concurrently([
+        lambda path=path, rows=rows: wh.write_partitioned(rows, path, HOURLY_KEYS)
+        for path, _, rows in outputs])
+    for path, schema, partitions in stale:
+        wh.clear_partitions(spark, path, schema, HOURLY_KEYS, partitions)
     return store_dir
 
 
-def partitions_without_valid_lines(log: DataFrame,
-                                   quarantine: DataFrame) -> list[dict]:
-    """Loaded partitions all of whose lines were quarantined.
+def partitions_left_without_rows(log: DataFrame, rows: DataFrame,
+                                 stored: DataFrame) -> list[dict]:
+    """Partitions of ``log`` that are stored but get none of ``rows``.
 
-    Compares line counts per partition of the input (a scan of the two key
-    columns only) with the quarantine just written, so the lines are not
-    parsed again.  Only the few matching partition keys reach the driver.
+    Only partition keys are compared, and only the matching ones reach the
+    driver.
     """
-    loaded = log.groupBy(*HOURLY_KEYS).agg(F.count(F.lit(1)).alias("lines"))
-    rejected = quarantine.groupBy(*HOURLY_KEYS).agg(
-        F.count(F.lit(1)).alias("lines"))
-    return wh.partition_values(
-        loaded.join(rejected, [*HOURLY_KEYS, "lines"], "left_semi"),
-        HOURLY_KEYS)
+    keys = [df.select(*HOURLY_KEYS).distinct() for df in (log, stored, rows)]
+    return wh.partition_values(keys[0].intersect(keys[1]).subtract(keys[2]),
+                               HOURLY_KEYS)
 
 
 def read_hourly_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -324,12 +317,14 @@ EVENT_STORE_SCHEMA = ("event_day int, event_hour int, date string, dt int,"
 
 def with_event_partition(rows: DataFrame) -> DataFrame:
     """Add ``event_day`` (yyyymmdd) and ``event_hour`` from the epoch seconds
-    of ``timestamp``, in UTC whatever the session time zone."""
+    of ``timestamp``, in UTC whatever the session time zone.  Both are NULL
+    for a number of seconds that is no date of the years 1 to 9999."""
+    seconds = event_seconds()
     day = F.date_add(F.lit("1970-01-01").cast("date"),
-                     F.floor(F.col("timestamp") / 86400).cast("int"))
+                     F.floor(seconds / 86400).cast("int"))
     return rows.withColumns({
         "event_day": F.date_format(day, "yyyyMMdd").cast("int"),
-        "event_hour": (F.pmod(F.col("timestamp"), F.lit(86400)) / 3600)
+        "event_hour": (F.pmod(seconds, F.lit(86400)) / 3600)
         .cast("int"),
     })
 
@@ -662,10 +657,12 @@ def order_parameterized_count(spark: SparkSession, data_dir: str,
 
 def order_local_hour_counts(spark: SparkSession, data_dir: str,
                             zone: str = "Asia/Kolkata") -> DataFrame:
-    """Counts and amounts per local day and hour in the time zone ``zone``."""
+    """Counts and amounts per local day and hour in the time zone ``zone``.
+
+    Lines whose timestamp is no date form a group of their own, with NULLs."""
     configure(spark)
     rows = valid_orders(order_log(spark, data_dir))
-    local = F.from_utc_timestamp(F.timestamp_seconds("timestamp"), zone)
+    local = F.from_utc_timestamp(F.timestamp_seconds(event_seconds()), zone)
     return rows.groupBy(
         F.date_format(local, "yyyyMMdd").cast("int").alias("local_day"),
         F.hour(local).alias("local_hour"),
@@ -685,8 +682,9 @@ def landing_epoch(yyyymmdd: str = "yyyymmdd", hour: str = "hour"):
 
 def arrival_lag(rows: DataFrame) -> DataFrame:
     """Valid lines per whole hours between the event's hour and the landing
-    hour (0 = landed in the hour it happened)."""
-    event_hour = F.floor(F.col("timestamp") / 3600)
+    hour (0 = landed in the hour it happened; NULL = the timestamp is no
+    date)."""
+    event_hour = F.floor(event_seconds() / 3600)
     lag = (landing_epoch() / 3600 - event_hour).cast("int")
     return rows.groupBy(lag.alias("lag_hours")).agg(
         F.count(F.lit(1)).alias("cnt"))

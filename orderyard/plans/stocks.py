@@ -153,36 +153,32 @@ def stock_price_columns(spark: SparkSession, data_dir: str,
 def stock_split_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scan of the prices fills one table per exchange.
 
-    The rows are written once, partitioned by exchange; each exchange's
-    folder then becomes its own table ``stocks_<exchange>`` with the same
-    definition.  The result is the union of those tables read back.
+    The rows are written once, partitioned by the name of their table,
+    ``stocks_<exchange>`` in small letters; each folder then becomes that
+    table, with the same definition.  Exchanges whose names differ in case
+    only share a table.  The result is the union of the tables read back.
     """
     configure(spark)
     root = new_folder(spark, "stocks_by_exchange")
+    target = F.concat(F.lit("stocks_"), F.lower(F.coalesce("exchange", F.lit("none"))))
     prices = stocks(spark, data_dir)
-    wh.write_partitioned(prices, root, ["exchange"])
+    wh.write_partitioned(prices.withColumn("target", target), root, ["target"])
     db = wh.unique_table_name("stock_split")
     spark.sql(f"CREATE DATABASE {db}")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                       for f in prices.schema.fields if f.name != "exchange")
-    exchanges = [v["exchange"] for v in wh.partition_values(
-        spark.read.parquet(root), ["exchange"])]
-    parts = []
-    for exchange in exchanges:
-        name = "stocks_" + str(exchange).lower()
-        location = wh.partition_folder(root, {"exchange": exchange})
+                       for f in prices.schema.fields)
+    out = spark.createDataFrame(
+        [], "target string, exchange string, symbol string, ymd string,"
+            " price_close float, volume int")
+    for values in wh.partition_values(
+            spark.read.schema(f"{schema}, target string").parquet(root), ["target"]):
+        name = values["target"]
+        location = wh.partition_folder(root, values)
         spark.sql(f"CREATE TABLE {db}.`{name}` ({schema}) USING parquet"
                   f" LOCATION {wh.sql_string(location)}")
-        parts.append(spark.table(f"{db}.`{name}`").select(
-            F.lit(name).alias("target"), F.lit(exchange).alias("exchange"),
-            "symbol", "ymd", "price_close", "volume"))
-    if not parts:
-        return spark.createDataFrame(
-            [], "target string, exchange string, symbol string, ymd string,"
-                " price_close float, volume int")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        out = out.union(spark.table(f"{db}.`{name}`").select(
+            F.lit(name).alias("target"), "exchange", "symbol", "ymd",
+            "price_close", "volume"))
     return out
 
 

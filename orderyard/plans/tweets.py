@@ -41,17 +41,20 @@ def parse_tweets(raw: DataFrame, schema: str = TWEET_SCHEMA,
                  keep: list[str] | None = None) -> DataFrame:
     """Parse the ``json`` column; adds ``t`` (the struct) and ``readable``.
 
-    A record is readable when the JSON parser accepted it as one object
-    under ``schema``; for any other record every field of ``t`` is NULL.
+    A record is readable when it is one complete JSON object.  A field whose
+    value doesn't fit ``schema`` is NULL; the others keep their values.
     """
     keep = list(keep or [])
     parsed = raw.select(*keep, "json", F.from_json(
         "json", f"{schema}, {CORRUPT} string",
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
         .alias("t"))
+    # The whole text is parsed again only where some field didn't fit.
     return parsed.withColumn(
-        "readable", F.col("json").isNotNull()
-        & F.col("t").isNotNull() & F.col(f"t.{CORRUPT}").isNull())
+        "readable", F.coalesce(
+            F.col("json").rlike(r"(?s)^\s*\{.*\}\s*$")
+            & (F.col(f"t.{CORRUPT}").isNull()
+               | F.try_parse_json("json").isNotNull()), F.lit(False)))
 
 
 def readable_tweets(raw: DataFrame, schema: str = TWEET_SCHEMA,

@@ -10,21 +10,21 @@ from orderyard.operators import warehouse as wh
 from orderyard.plans import orders
 from tests.tables import ORDER_LOG_SCHEMA, PRODUCTS_SCHEMA, write_tables
 
-GOOD = "Fri Mar  1 13:05:22 UTC 2024|20240301|1709298322|5|5|7|15.00|105.99"
+GOOD = "Sat Mar  9 04:41:07 UTC 2024|20240309|1709959267|31|902|7|4.20|29.40"
 
 # Made-up log lines covering each way a line can be malformed.
 LINES = [
     ("good", GOOD, True),
-    ("padded", " Fri Mar  1 13:05:22 UTC 2024 | 20240301 | 1709298322 | 6 |"
-     " 6 | 8 | 16.00 | 128.99\r", True),
+    ("padded", " Sat Mar  9 04:41:07 UTC 2024 | 20240309 | 1709959267 | 32 |"
+     " 77 | 2 | 11.35 | 22.70\r", True),
     ("signed qty", GOOD.replace("|7|", "|+7|"), True),
     ("seven fields", GOOD.rsplit("|", 1)[0], False),
     ("nine fields", GOOD + "|EXTRA", False),
-    ("empty id", GOOD.replace("|5|5|", "||5|"), False),
-    ("price n/a", GOOD.replace("15.00", "N/A"), False),
+    ("empty id", GOOD.replace("|31|902|", "||902|"), False),
+    ("price n/a", GOOD.replace("4.20", "N/A"), False),
     ("qty 7x", GOOD.replace("|7|", "|7x|"), False),
-    ("int overflow", GOOD.replace("|5|5|", "|99999999999|5|"), False),
-    ("price overflow", GOOD.replace("15.00", "123456789.00"), False),
+    ("int overflow", GOOD.replace("|31|902|", "|99999999999|902|"), False),
+    ("price overflow", GOOD.replace("4.20", "123456789.00"), False),
     ("empty date", "|" + GOOD.split("|", 1)[1], False),
     ("junk", "#" + "~" * 3000, False),
     ("blank", "", False),
@@ -48,11 +48,11 @@ def test_valid_and_invalid_lines_partition_the_input(spark):
 def test_fields_are_trimmed_and_typed(spark):
     df = spark.createDataFrame(log_rows()[:3], ORDER_LOG_SCHEMA)
     rows = {r.productid: r for r in valid_orders(df).collect()}
-    padded = rows[6]
-    assert padded.date == "Fri Mar  1 13:05:22 UTC 2024"
-    assert padded.amt == Decimal("128.99000")
-    assert padded.price == Decimal("16.00")
-    assert sorted(r.qty for r in rows.values()) == [7, 8]
+    padded = rows[32]
+    assert padded.date == "Sat Mar  9 04:41:07 UTC 2024"
+    assert padded.amt == Decimal("22.70000")
+    assert padded.price == Decimal("11.35")
+    assert sorted(r.qty for r in rows.values()) == [2, 7]
 
 
 def test_quarantine_reasons(spark):
@@ -67,21 +67,21 @@ def test_quarantine_reasons(spark):
 
 
 def test_daily_report_keeps_unknown_products_and_counts_repeats(spark):
-    # Made-up log: products 5 and 6 are known, 77 is not; one line twice.
-    line6 = GOOD.replace("|5|5|7|15.00|105.99", "|6|6|8|16.00|128.99")
-    line77 = GOOD.replace("|5|5|", "|77|5|")
-    rows = [(20240420, 2, "f1", 1, GOOD), (20240420, 2, "f1", 2, line6),
-            (20240420, 3, "f2", 1, line6), (20240420, 3, "f2", 2, line77)]
-    products = [(5, "Atlas Book", Decimal("9.99"), "Books", None),
-                (6, "Beacon Book", Decimal("8.99"), "Books", None)]
+    # Made-up log: products 31 and 32 are known, 33 is not; one line twice.
+    line32 = GOOD.replace("|31|902|7|4.20|29.40", "|32|77|9|11.35|102.15")
+    line33 = GOOD.replace("|31|902|", "|33|902|")
+    rows = [(20240420, 2, "f1", 1, GOOD), (20240420, 2, "f1", 2, line32),
+            (20240420, 3, "f2", 1, line32), (20240420, 3, "f2", 2, line33)]
+    products = [(31, "Copper kettle", Decimal("4.20"), "Kitchen", None),
+                (32, "Garden twine", Decimal("11.35"), "Garden", None)]
     folder = write_tables(spark, {"order_log": (rows, ORDER_LOG_SCHEMA),
                                   "products": (products, PRODUCTS_SCHEMA)})
     out = orders.daily_product_sales(spark, folder).collect()
     got = [(r.productid, r.cnt, r.qty, str(r.amt), r.productname) for r in out]
-    # Quantity descending; products 5 and 77 tie, and their order is open.
-    assert got[0] == (6, 2, 16, "257.98000", "Beacon Book")
-    assert set(got[1:]) == {(5, 1, 7, "105.99000", "Atlas Book"),
-                            (77, 1, 7, "105.99000", None)}
+    # Quantity descending; products 31 and 33 tie, and their order is open.
+    assert got[0] == (32, 2, 18, "204.30000", "Garden twine")
+    assert set(got[1:]) == {(31, 1, 7, "29.40000", "Copper kettle"),
+                            (33, 1, 7, "29.40000", None)}
 
 
 def test_reload_of_a_partition_changes_nothing(spark, tmp_path):
@@ -140,6 +140,55 @@ def test_reload_with_only_bad_lines_empties_that_partition(spark, tmp_path):
     assert [(r.hour, r.reason) for r in bad] == [(13, "bad_value")]
 
 
+def test_reloads_leave_what_a_first_load_would(spark, tmp_path):
+    # Made-up hours: good, bad and mixed lines, each reloaded as another.
+    bad = GOOD.replace("|7|", "|7x|")
+    other = (20240301, 14, "b.log", 1, GOOD)
+    kinds = {"good": [GOOD], "bad": [bad], "mixed": [GOOD, GOOD, bad],
+             "clean": [GOOD, GOOD, GOOD]}
+
+    def state(folder):
+        store, quarantine = str(folder / "store"), str(folder / "q")
+        rows = orders.read_hourly_store(spark, store)
+        rejected = orders.read_quarantine(spark, quarantine)
+        totals = orders.load_totals(rows, rejected)
+        return [sorted(map(tuple, df.collect())) for df in (rows, rejected, totals)]
+
+    def load(folder, lines):
+        rows = [(20240301, 13, "a.log", i, line) for i, line in enumerate(lines)]
+        orders.load_hourly_store(spark.createDataFrame(rows, ORDER_LOG_SCHEMA),
+                                 str(folder / "store"), str(folder / "q"))
+
+    def first_load(name):
+        folder = tmp_path / name
+        orders.load_hourly_store(spark.createDataFrame([other], ORDER_LOG_SCHEMA),
+                                 str(folder / "store"), str(folder / "q"))
+        return folder
+
+    for before, after in [("bad", "good"), ("good", "bad"), ("mixed", "clean")]:
+        again, fresh = first_load(f"{before}-{after}"), first_load(f"only-{after}")
+        load(again, kinds[before])
+        load(again, kinds[after])
+        load(fresh, kinds[after])
+        assert state(again) == state(fresh)
+
+
+def test_a_timestamp_that_is_no_date_is_reported_not_fatal(spark, tmp_path):
+    # Made-up line with microseconds in place of seconds.
+    odd = GOOD.replace("1709959267", "1709959267000000")
+    folder = write_tables(spark, {"order_log": (
+        [(20240309, 5, "a.log", 1, GOOD), (20240309, 5, "a.log", 2, odd)],
+        ORDER_LOG_SCHEMA)})
+    hours = orders.order_local_hour_counts(spark, folder).collect()
+    assert {(r.local_day, r.local_hour, r.cnt) for r in hours} == {
+        (20240309, 10, 1), (None, None, 1)}
+    lags = {r.lag_hours: r.cnt for r in
+            orders.order_arrival_lag(spark, folder).collect()}
+    assert lags == {1: 1, None: 1}
+    loaded = orders.order_dynamic_partition_load(spark, folder).collect()
+    assert {(r.event_day, r.event_hour) for r in loaded} == {(20240309, 4), (None, None)}
+
+
 def test_clustered_store_keeps_customers_together_and_in_time_order(spark,
                                                                     sf_dir):
     from pyspark.sql import Window

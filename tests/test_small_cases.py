@@ -8,20 +8,20 @@ import itertools
 from pyspark.sql import functions as F
 
 from orderyard.operators import cells as cell_ops
-from orderyard.plans import customers, employees, text, tweets
+from orderyard.plans import cells, customers, employees, stocks, text, tweets
 from tests.tables import (CUSTOMER_LINES_SCHEMA, DEPARTMENTS_SCHEMA,
                           EMPLOYEES_SCHEMA, TWEETS_SCHEMA, write_tables)
 
 
 def employee_tables(spark):
-    emp = [(1, "John", 1000.75, None, None, None, 10, "2-12-1981"),
-           (2, "Sal", 2000.75, None, None, None, 20, "10-10-2004"),
-           (2, "Sal", 2000.75, None, None, None, 20, "10-10-2004"),
-           (3, "Sally", 3000.75, None, None, None, 20, "4-5-1974"),
-           (4, "Joe", 4000.75, None, None, None, 40, "13-45-1990"),
-           (5, "Tom", 5000.75, None, None, None, 40, "n/a"),
-           (6, "Zac", 6000.75, None, None, None, 60, "2-30-2001")]
-    dept = [(10, "Finance"), (20, "Sales"), (30, "Hr"), (40, "IT")]
+    emp = [(101, "Wanda", 810.25, None, None, None, 3, "7-30-1969"),
+           (102, "Piotr", 1320.5, None, None, None, 5, "11-25-1992"),
+           (102, "Piotr", 1320.5, None, None, None, 5, "11-25-1992"),
+           (103, "Ines", 2250.0, None, None, None, 5, "6-1-1988"),
+           (104, "Kofi", 990.75, None, None, None, 8, "0-17-1971"),
+           (105, "Maud", 1475.0, None, None, None, 8, "unknown"),
+           (106, "Teun", 640.5, None, None, None, 9, "4-31-1999")]
+    dept = [(3, "Harbour"), (5, "Workshop"), (7, "Archive"), (8, "IT desk")]
     return write_tables(spark, {"employees": (emp, EMPLOYEES_SCHEMA),
                                 "departments": (dept, DEPARTMENTS_SCHEMA)})
 
@@ -31,37 +31,37 @@ def test_employee_department_joins(spark):
     assert employees.emp_dept_inner_join(spark, folder).count() == 6
     left = employees.emp_dept_left_join(spark, folder).collect()
     assert len(left) == 7
-    assert [r.dept_name for r in left if r.name == "Zac"] == [None]
+    assert [r.dept_name for r in left if r.name == "Teun"] == [None]
     right = employees.emp_dept_right_join(spark, folder).collect()
     assert len(right) == 7
-    assert [(r.id, r.name) for r in right if r.dept_name == "Hr"] == [
+    assert [(r.id, r.name) for r in right if r.dept_name == "Archive"] == [
         (None, None)]
     groups = {r.dept_id: (r.employees, r.departments)
               for r in employees.emp_dept_cogroup(spark, folder).collect()}
-    assert set(groups) == {10, 20, 30, 40, 60}
-    assert groups[30] == ([], ["Hr"])
-    assert groups[60] == (["Zac"], [])
-    assert groups[20] == (["Sal", "Sal", "Sally"], ["Sales"])
+    assert set(groups) == {3, 5, 7, 8, 9}
+    assert groups[7] == ([], ["Archive"])
+    assert groups[9] == (["Teun"], [])
+    assert groups[5] == (["Ines", "Piotr", "Piotr"], ["Workshop"])
     assert [r.name for r in employees.emp_without_dept(spark, folder)
-            .collect()] == ["Zac"]
+            .collect()] == ["Teun"]
     assert sorted(r.name for r in employees.emp_dept_name_contains(
-        spark, folder).collect()) == ["Joe", "Tom"]
+        spark, folder).collect()) == ["Kofi", "Maud"]
 
 
 def test_salary_sum_counts_repeated_records(spark):
     folder = employee_tables(spark)
     sums = {r.id: r.salary
             for r in employees.emp_salary_by_id(spark, folder).collect()}
-    assert sums[2] == 4001.5
-    assert sums[1] == 1000.75
+    assert sums[102] == 2641.0
+    assert sums[101] == 810.25
 
 
 def test_zodiac_signs_and_unreadable_birthdays(spark):
     folder = employee_tables(spark)
     signs = {r.id: r.sign
              for r in employees.emp_zodiac(spark, folder).collect()}
-    assert signs == {1: "Aquarius", 2: "Libra", 3: "Aries", 4: None,
-                     5: None, 6: None}
+    assert signs == {101: "Leo", 102: "Sagittarius", 103: "Gemini", 104: None,
+                     105: None, 106: None}
     spark.sql("SELECT 1").collect()
     edge = spark.createDataFrame(
         [("12-22-2000",), ("1-19-2000",), ("1-20-2000",), ("12-21-2000",),
@@ -73,17 +73,19 @@ def test_zodiac_signs_and_unreadable_birthdays(spark):
                    "Pisces", None, None]
 
 
-# Nine made-up customer lines, one repeated exactly, two outside the USA.
+# Made-up customer lines: one repeated exactly, three outside the USA, two bad.
 CUSTOMER_LINES = [
-    "1|Abe|New York|USA|20.0",
-    "2|Bob|Seattle|USA|30.0",
-    "3|Joe|Alpharetta|USA|26.0",
-    "4|Joy|NEW YORK|USA|25.0",
-    "4|Joy|NEW YORK|USA|25.0",
-    "5|Raj|Mumbai|India|10.0",
-    "6|Ravi|Bombay|India|12.0",
-    "x7|Bad|Pune|USA|1.0",
-    "8|Short|Pune",
+    "41|Greta|Seattle|USA|7.5",
+    "42|Hugo|New York|USA|12.0",
+    "43|Hana|Seattle|USA|3.25",
+    "43|Hana|Seattle|USA|3.25",
+    "44|Otis|Alpharetta|USA|40.25",
+    "45|Gil|NEW YORK|USA|17.0",
+    "46|Lena|Bergen|Norway|5.0",
+    "47|Arne|Oslo|Norway|6.5",
+    "48|Noor|Utrecht|Netherlands|8.0",
+    "?9|Nobody|Seattle|USA|1.5",
+    "50|Cut short|Seattle",
 ]
 
 
@@ -96,27 +98,27 @@ def customer_folder(spark):
 def test_customer_cleansing_reports(spark):
     folder = customer_folder(spark)
     clean = customers.customer_cleansing(spark, folder)
-    assert clean.count() == 4
+    assert clean.count() == 5
     clean.unpersist()
     stats = customers.customer_credit_stats(spark, folder).collect()[0]
-    assert (stats.total, stats.cnt, stats.mean) == (101.0, 4, 25.25)
+    assert (stats.total, stats.cnt, stats.mean) == (80.0, 5, 16.0)
     initials = {r.initial: r.names for r in
                 customers.customer_names_by_initial(spark, folder).collect()}
-    assert initials == {"A": ["Abe"], "B": ["Bob"], "J": ["Joe", "Joy"]}
+    assert initials == {"G": ["Gil", "Greta"], "H": ["Hana", "Hugo"], "O": ["Otis"]}
     states = {r.state: r.cnt for r in
               customers.customer_count_by_state(spark, folder).collect()}
-    assert states == {"GA": 1, "NY": 2, "WA": 1}
+    assert states == {"GA": 1, "NY": 2, "WA": 2}
     countries = {r.country: r.cnt for r in
                  customers.customer_count_by_country(spark, folder).collect()}
-    assert countries == {"USA": 4, "India": 2}
+    assert countries == {"USA": 5, "Norway": 2, "Netherlands": 1}
 
 
 def test_customer_dimension_is_idempotent_and_split_safe(spark):
-    # Made-up lines: id 1 changes city in a later file.
+    # Made-up lines: id 71 changes city in a later file.
     lines = spark.createDataFrame(
-        [("a.txt", 1, "1|Abe|Boston|USA|1.0"),
-         ("a.txt", 2, "2|Bob|Seattle|USA|2.0"),
-         ("b.txt", 1, "1|Abe|Seattle|USA|3.0")], CUSTOMER_LINES_SCHEMA)
+        [("a.txt", 1, "71|Runa|Boston|USA|1.0"),
+         ("a.txt", 2, "72|Tove|Seattle|USA|2.0"),
+         ("b.txt", 1, "71|Runa|Seattle|USA|3.0")], CUSTOMER_LINES_SCHEMA)
     once = customers.merge_dimension(None, lines)
     twice = customers.merge_dimension(once, lines)
     first = lines.where(F.col("file_name") == "a.txt")
@@ -126,7 +128,7 @@ def test_customer_dimension_is_idempotent_and_split_safe(spark):
     expected = sorted(once.collect())
     assert sorted(twice.collect()) == expected
     assert sorted(split.collect()) == expected
-    assert {r.id: r.city for r in expected} == {1: "Seattle", 2: "Seattle"}
+    assert {r.id: r.city for r in expected} == {71: "Seattle", 72: "Seattle"}
 
 
 LOG_SCHEMA = ("row_key string, family string, qualifier string, ts bigint,"
@@ -135,16 +137,16 @@ LOG_SCHEMA = ("row_key string, family string, qualifier string, ts bigint,"
 # A made-up write log: shadowing by seq, a family delete, a row delete and a
 # later put, and more versions than each family keeps.
 CELL_LOG = [
-    ("r1", "a", "credit", 10, 1, "put", "500.50"),
-    ("r1", "a", "credit", 20, 2, "put", "900.00"),
-    ("r1", "a", "credit", 20, 3, "put", "1500.50"),
-    ("r1", "a", "credit", 5, 4, "put", "100.00"),
-    ("r1", "c", "name", 10, 5, "put", "Abe"),
+    ("r1", "a", "credit", 10, 1, "put", "71.25"),
+    ("r1", "a", "credit", 20, 2, "put", "64.10"),
+    ("r1", "a", "credit", 20, 3, "put", "88.80"),
+    ("r1", "a", "credit", 5, 4, "put", "12.05"),
+    ("r1", "c", "name", 10, 5, "put", "Vera"),
     ("r1", "c", "name", 30, 6, "put", ""),
-    ("r1", "o", "pid1", 10, 7, "put", "p5"),
-    ("r1", "o", "pid10", 10, 8, "put", "p9"),
+    ("r1", "o", "pid1", 10, 7, "put", "k2"),
+    ("r1", "o", "pid10", 10, 8, "put", "k6"),
     ("r1", "o", "qty10", 10, 9, "put", "3"),
-    ("r1", "o", "pid2", 10, 10, "put", "p7"),
+    ("r1", "o", "pid2", 10, 10, "put", "k4"),
     ("r1", "o", "price2", 10, 11, "put", "x"),
     ("r2", "a", "credit", 10, 12, "put", "1.00"),
     ("r2", None, None, 15, 13, "delete_row", None),
@@ -165,7 +167,7 @@ def test_cells_resolution_rules(spark):
     cells = resolved(spark, CELL_LOG)
     credit = [(v, val) for k, f, q, v, ts, val in cells
               if (k, q) == ("r1", "credit")]
-    assert credit == [(1, "1500.50"), (2, "500.50")]
+    assert credit == [(1, "88.80"), (2, "71.25")]
     assert [val for k, f, q, v, ts, val in cells
             if (k, q) == ("r1", "name")] == [""]
     assert not [c for c in cells if c[0] == "r2"]
@@ -184,14 +186,14 @@ def test_line_items_are_numbered_numerically(spark):
     log = spark.createDataFrame(CELL_LOG, LOG_SCHEMA)
     items = [(r.item, r.pid, r.qty, r.price) for r in
              cell_ops.line_items(cell_ops.resolve(log)).collect()]
-    assert items == [(1, "p5", None, None), (2, "p7", None, None),
-                     (10, "p9", 3, None)]
+    assert items == [(1, "k2", None, None), (2, "k4", None, None),
+                     (10, "k6", 3, None)]
 
 
 def test_export_and_row_count(spark):
     cells = cell_ops.resolve(spark.createDataFrame(CELL_LOG, LOG_SCHEMA))
     lines = {r.row_key: r.line for r in cell_ops.export_rows(cells).collect()}
-    assert lines["r1"] == "1500.50,,p5,p9,p7,x,3"
+    assert lines["r1"] == "88.80,,k2,k6,k4,x,3"
     assert cell_ops.row_count(cells).collect()[0].rows == 2
 
 
@@ -256,4 +258,32 @@ def test_customer_reports_share_one_cached_cleansing(spark):
     assert set(reports) == {"customer_credit_stats", "customer_names_by_initial",
                             "customer_count_by_state", "customer_names_by_state"}
     stats = reports["customer_credit_stats"].collect()[0]
-    assert (stats.total, stats.cnt) == (101.0, 4)
+    assert (stats.total, stats.cnt) == (80.0, 5)
+
+
+def test_exchanges_keep_all_rows_under_any_name(spark):
+    # Made-up prices on exchanges that look like numbers or differ in case.
+    rows = [(exchange, "AAA", "2012-05-0%d" % i, *[1.5] * 4, 10, 1.5)
+            for i, exchange in enumerate(["007", "7", "NYSE", "nyse"], 1)]
+    folder = write_tables(spark, {"stocks": (
+        rows, "exchange string, symbol string, ymd string, price_open float,"
+              " price_high float, price_low float, price_close float, volume int,"
+              " price_adj_close float")})
+    got = {(r.target, r.exchange) for r in
+           stocks.stock_split_by_exchange(spark, folder).collect()}
+    assert got == {("stocks_007", "007"), ("stocks_7", "7"),
+                   ("stocks_nyse", "NYSE"), ("stocks_nyse", "nyse")}
+
+
+def test_only_incomplete_json_is_unreadable(spark):
+    # Made-up records: a wrongly typed field, a cut record and trailing text.
+    records = ['{"id": "x", "text": "kept"}', '{"id": 2', '{"id": 3} more', '{"id": 4}']
+    raw = spark.createDataFrame([(r,) for r in records], "json string")
+    got = [(r.t.id, r.t.text) for r in tweets.readable_tweets(raw).collect()]
+    assert got == [(None, "kept"), (4, None)]
+
+
+def test_quantities_are_plain_decimal_text(spark):
+    df = spark.createDataFrame([(0.0001,), (2.5,), (3.0,), (2e20,)], "q float")
+    got = [r.t for r in df.select(cells.number_text(F.col("q")).alias("t")).collect()]
+    assert got == ["0.0001", "2.5", "3", "200000000000000000000"]
