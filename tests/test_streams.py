@@ -84,6 +84,15 @@ def test_database_sink_resumes_on_existing_tables(spark, tmp_path):
     assert sorted(first.collect()) == sorted(again.collect())
 
 
+def test_two_streams_fill_one_database_table(spark, tmp_path):
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
+    for name in "ab":
+        landing = land(str(tmp_path / name))
+        totals = db_sink.stream_db_totals(spark, landing, url,
+                                          str(tmp_path / f"ck-{name}"))
+    assert {r.productid: r.cnt for r in totals.collect()} == {1: 36, 2: 24}
+
+
 def test_watermarked_windows_match_unbounded_ones_on_timely_data(spark,
                                                                  tmp_path):
     landing = land(str(tmp_path / "landing"))
