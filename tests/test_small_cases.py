@@ -190,6 +190,17 @@ def test_line_items_are_numbered_numerically(spark):
                      (10, "k6", 3, None)]
 
 
+def test_line_items_with_too_long_numbers_are_set_aside(spark):
+    # Made-up qualifiers: past an int, past any decimal, and padded with zeros.
+    odd = ["pid3000000000", "qty" + "9" * 50, "pid" + "0" * 45 + "7"]
+    log = spark.createDataFrame(
+        [("r1", "o", q, 1, i, "put", "v") for i, q in enumerate(odd)], LOG_SCHEMA)
+    found = cell_ops.resolve(log)
+    assert [r.item for r in cell_ops.line_items(found).collect()] == [7]
+    assert {r.qualifier for r in cell_ops.oversized_line_items(found).collect()} \
+        == set(odd[:2])
+
+
 def test_export_and_row_count(spark):
     cells = cell_ops.resolve(spark.createDataFrame(CELL_LOG, LOG_SCHEMA))
     lines = {r.row_key: r.line for r in cell_ops.export_rows(cells).collect()}
