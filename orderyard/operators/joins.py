@@ -1,39 +1,10 @@
-"""Join helpers: dimension joins behind a size check, and cogroup.
-
-Broadcasting copies one side to every executor, so it is only safe for a side
-whose size is known to be small.  ``join_dimension`` measures the dimension
-side first and broadcasts it only under a row bound; above the bound it falls
-back to a shuffled join, which AQE may still turn into a broadcast at run time
-once it sees the real sizes.
-"""
+"""Cogroup as a join of two grouped sides."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast explicitly.  A few hundred
-# thousand narrow rows stay far below executor memory.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (stops counting past it)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a large fact side to a dimension, broadcasting a small dimension.
-
-    The dimension is on the right.  Only inner and left joins may broadcast
-    the right side; for other join types the plain join is used.
-    """
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") \
-            and fits_broadcast(dim, limit):
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
-
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str,
             right_value: str, left_name: str, right_name: str) -> DataFrame:

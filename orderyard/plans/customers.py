@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderyard.functions.parsing import parsed_customers
-from orderyard.operators.joins import join_dimension
 from orderyard.session import configure, new_folder, read_table
 
 # City to state: exact, case-sensitive matches; anything else is ZZ.
@@ -203,10 +202,12 @@ def customer_dimension(spark: SparkSession, data_dir: str,
     return out
 
 
-def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension after merging every landed line."""
+def customer_dimension_upsert(spark: SparkSession, data_dir: str,
+                              current: str | None = None) -> DataFrame:
+    """The customer dimension after merging every landed line into the one
+    stored at ``current``, or into an empty one."""
     configure(spark)
-    path = customer_dimension(spark, data_dir)
+    path = customer_dimension(spark, data_dir, current)
     return spark.read.schema(DIMENSION_SCHEMA).parquet(path) \
         .select(*CUSTOMER_COLUMNS)
 
@@ -221,7 +222,7 @@ def sales_by_state(dimension: DataFrame, txns: DataFrame) -> DataFrame:
     per_customer = txns.distinct().groupBy("cust_id").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amt").alias("amt"))
     states = dimension.select(F.col("id").alias("cust_id"), "state")
-    joined = join_dimension(per_customer, states, "cust_id", "left")
+    joined = per_customer.join(states, "cust_id", "left")
     return joined.groupBy("state").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("txns").cast("bigint").alias("txns"),

@@ -1,9 +1,8 @@
 """Employee and department analytics over nested records.
 
 Employees carry an array of managers, a map of tax deductions and an address
-struct.  Departments are a small fixed lookup (40 rows), so every join with
-them broadcasts the department side behind a row-count check and never
-shuffles the employees.
+struct.  Departments are a small lookup, which Spark broadcasts by its measured
+size, so that joins don't shuffle the employees.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderyard.operators.joins import cogroup, join_dimension
+from orderyard.operators.joins import cogroup
 from orderyard.session import configure, new_folder, read_table
 
 EMPLOYEE_SCHEMA = ("id bigint, name string, salary float, mgr array<string>,"
@@ -38,29 +37,27 @@ def emp_dept_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees paired with their department names."""
     configure(spark)
     emp = employees(spark, data_dir).select("id", "name", "dept_id")
-    return join_dimension(emp, departments(spark, data_dir), "dept_id",
-                          "inner").select("id", "name", "dept_id",
-                                          "dept_name")
+    return emp.join(departments(spark, data_dir), "dept_id") \
+        .select("id", "name", "dept_id", "dept_name")
 
 
 def emp_dept_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee row with its department name or NULL."""
     configure(spark)
     emp = employees(spark, data_dir).select("id", "name", "dept_id")
-    return join_dimension(emp, departments(spark, data_dir), "dept_id",
-                          "left").select("id", "name", "dept_id", "dept_name")
+    return emp.join(departments(spark, data_dir), "dept_id", "left") \
+        .select("id", "name", "dept_id", "dept_name")
 
 
 def right_join_departments(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """Departments with their employees, keeping departments without any.
 
-    Written as the matched pairs (employees joined to the broadcast
+    Written as the matched pairs (employees joined to the
     departments) plus the departments whose id no employee carries.  The
     second part needs only the distinct department ids of the employees, so
     the employee side is never shuffled row by row.
     """
-    matched = join_dimension(emp.select("id", "name", "dept_id"), dept,
-                             "dept_id", "inner")
+    matched = emp.select("id", "name", "dept_id").join(dept, "dept_id")
     used = emp.select("dept_id").where(F.col("dept_id").isNotNull()).distinct()
     empty = dept.join(used, "dept_id", "left_anti").select(
         F.lit(None).cast("bigint").alias("id"),
@@ -89,9 +86,8 @@ def emp_without_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose department id is NULL or unknown (anti join)."""
     configure(spark)
     emp = employees(spark, data_dir).select("id", "name", "dept_id")
-    return join_dimension(emp, departments(spark, data_dir).select("dept_id"),
-                          "dept_id", "left_anti").select("id", "name",
-                                                         "dept_id")
+    return emp.join(departments(spark, data_dir), "dept_id", "left_anti") \
+        .select("id", "name", "dept_id")
 
 
 def emp_dept_name_contains(spark: SparkSession, data_dir: str,
@@ -102,7 +98,7 @@ def emp_dept_name_contains(spark: SparkSession, data_dir: str,
     dept = departments(spark, data_dir).where(
         F.col("dept_name").contains(needle))
     emp = employees(spark, data_dir).select("name", "dept_id")
-    return join_dimension(emp, dept, "dept_id", "inner") \
+    return emp.join(dept, "dept_id") \
         .select("name", "dept_name")
 
 

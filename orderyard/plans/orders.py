@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from orderyard.functions.parsing import (ORDER_LOG_COLUMNS, event_seconds,
                                          invalid_orders, valid_orders)
 from orderyard.operators import warehouse as wh
-from orderyard.operators.joins import join_dimension
 from orderyard.session import configure, new_folder, read_table
 
 HOURLY_KEYS = ["yyyymmdd", "hour"]
@@ -147,9 +146,8 @@ def product_sales_by_day(store: DataFrame, prods: DataFrame) -> DataFrame:
     )
     names = prods.select(F.col("id").alias("_pid"),
                          F.col("name").alias("productname"))
-    joined = join_dimension(
-        agg.withColumn("_pid", F.col("productid").cast("bigint")), names,
-        "_pid", "left")
+    joined = agg.withColumn("_pid", F.col("productid").cast("bigint")) \
+        .join(names, "_pid", "left")
     return joined.select("dt", "cnt", "qty", "amt", "productid", "productname")
 
 
@@ -169,9 +167,8 @@ def product_sales_by_hour_and_name(store: DataFrame,
     )
     names = prods.select(F.col("id").alias("_pid"),
                          F.col("name").alias("productname"))
-    named = join_dimension(
-        agg.withColumn("_pid", F.col("productid").cast("bigint")), names,
-        "_pid", "left")
+    named = agg.withColumn("_pid", F.col("productid").cast("bigint")) \
+        .join(names, "_pid", "left")
     return named.groupBy("dt", "hour", "productname").agg(
         F.sum("cnt").cast("bigint").alias("cnt"),
         F.sum("qty").cast("bigint").alias("qty"),
@@ -185,14 +182,17 @@ HOURLY_SUMMARY_SCHEMA = ("dt int, hour int, cnt bigint, qty bigint,"
                          " amt decimal(28,5), productname string")
 
 
-def daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_product_sales(spark: SparkSession, data_dir: str,
+                        store_dir: str | None = None) -> DataFrame:
     """Daily sales summary per product id, unknown products kept.
 
-    Builds the daily store from the landed log, reads it back, aggregates,
-    joins product names and overwrites the summary Parquet output.
+    Reads the daily store at ``store_dir``, aggregates, joins product names
+    and writes the summary as Parquet.  Without a store one is built from the
+    landed log first.  Each summary gets a folder of its own, so the one before
+    stays readable until callers switch.
     """
     configure(spark)
-    store = read_daily_store(spark, build_daily_store(spark, data_dir))
+    store = read_daily_store(spark, store_dir or build_daily_store(spark, data_dir))
     out = new_folder(spark, "order_summary_daily")
     product_sales_by_day(store, products(spark, data_dir)) \
         .write.mode("overwrite").parquet(out)
@@ -200,16 +200,17 @@ def daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         .orderBy("dt", F.desc("qty"))
 
 
-def hourly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_product_sales(spark: SparkSession, data_dir: str,
+                         store_dir: str | None = None) -> DataFrame:
     """Hourly sales summary per product name, written to its own output.
 
-    The summary is computed from the valid parsed lines directly (the same
-    rows the hourly store holds), so no hourly store has to be written just
-    to be read back; :func:`product_sales_by_hour_and_name` works the same on
-    a stored hourly table.
+    Reads the hourly store at ``store_dir``.  Without one the summary is
+    computed from the valid parsed lines directly (the same rows), so no
+    hourly store has to be written just to be read back.
     """
     configure(spark)
-    store = valid_orders(order_log(spark, data_dir), keep=HOURLY_KEYS)
+    store = read_hourly_store(spark, store_dir) if store_dir else \
+        valid_orders(order_log(spark, data_dir), keep=HOURLY_KEYS)
     out = new_folder(spark, "order_summary_hourly")
     product_sales_by_hour_and_name(store, products(spark, data_dir)) \
         .write.mode("overwrite").parquet(out)
@@ -228,9 +229,11 @@ def summary_lines(summary: DataFrame) -> DataFrame:
         text("productid"), text("productname")).alias("line"))
 
 
-def daily_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary exported as a pipe-delimited text folder."""
-    summary = daily_product_sales(spark, data_dir)
+def daily_sales_export(spark: SparkSession, data_dir: str,
+                       store_dir: str | None = None) -> DataFrame:
+    """The daily summary, of the store at ``store_dir`` if given, exported as a
+    pipe-delimited text folder."""
+    summary = daily_product_sales(spark, data_dir, store_dir)
     out = new_folder(spark, "order_summary_export")
     summary_lines(summary).write.mode("overwrite").text(out)
     return spark.read.text(out).select(F.col("value").alias("line"))
@@ -541,11 +544,13 @@ def cluster_by_customer(daily: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
-def order_store_cluster_by_customer(spark: SparkSession,
-                                    data_dir: str) -> DataFrame:
-    """The daily store rewritten clustered by customer and sorted by time."""
+def order_store_cluster_by_customer(spark: SparkSession, data_dir: str,
+                                    store_dir: str | None = None) -> DataFrame:
+    """The daily store rewritten clustered by customer and sorted by time.
+
+    Without a store at ``store_dir`` one is built from the landed log first."""
     configure(spark)
-    daily = read_daily_store(spark, build_daily_store(spark, data_dir))
+    daily = read_daily_store(spark, store_dir or build_daily_store(spark, data_dir))
     out = cluster_by_customer(daily, new_folder(spark, "order_daily_by_cust"))
     return read_daily_store(spark, out)
 

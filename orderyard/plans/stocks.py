@@ -39,9 +39,12 @@ def first_symbols(df: DataFrame, n: int) -> list[str]:
 def save_bucketed(df: DataFrame, table: str, path: str, buckets: int,
                   keys: list[str], sort: list[str] | None = None) -> str:
     """Save ``df`` as a catalog table hashed into ``buckets`` buckets on
-    ``keys`` (optionally sorted within each bucket file) at ``path``."""
-    writer = df.write.mode("overwrite").format("parquet").option("path", path) \
-        .bucketBy(buckets, *keys)
+    ``keys`` (optionally sorted within each bucket file) at ``path``.
+
+    Rows are dealt to tasks by the same hash first, so each bucket is one file.
+    """
+    writer = df.repartition(buckets, *keys).write.mode("overwrite") \
+        .format("parquet").option("path", path).bucketBy(buckets, *keys)
     if sort:
         writer = writer.sortBy(*sort)
     writer.saveAsTable(table)
@@ -110,28 +113,31 @@ def stock_dividend_days(spark: SparkSession, data_dir: str) -> DataFrame:
 DIVIDEND_BUCKETS = 16
 
 
-def stock_dividend_bucketed_join(spark: SparkSession,
-                                 data_dir: str) -> DataFrame:
+def stock_dividend_bucketed_join(spark: SparkSession, data_dir: str,
+                                 buckets: int = DIVIDEND_BUCKETS) -> DataFrame:
     """Prices and dividends saved bucketed on symbol into equal bucket
     counts, then joined bucket by bucket without an exchange.
 
-    The join keys are (symbol, ymd) while the buckets are on symbol alone;
-    the session is set to accept a bucketing on a subset of the join keys
-    (``spark.sql.requireAllClusterKeysForCoPartition=false``), which is what
-    lets the planner read both tables bucket by bucket.
+    ``buckets`` bounds the tasks that read each table, so it should grow with
+    the data.  The join keys are (symbol, ymd) while the buckets are on symbol
+    alone; accepting a bucketing on a subset of the join keys takes a setting
+    (``spark.sql.requireAllClusterKeysForCoPartition=false``), which the result
+    carries in a session of its own, so that the caller's stays as it was.
     """
     configure(spark)
-    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    database = spark.catalog.currentDatabase()
     left = save_bucketed(stocks(spark, data_dir),
-                         wh.unique_table_name("stocks_by_symbol"),
+                         f"{database}.{wh.unique_table_name('stocks_by_symbol')}",
                          new_folder(spark, "stocks_by_symbol"),
-                         DIVIDEND_BUCKETS, ["symbol"], ["symbol", "ymd"])
+                         buckets, ["symbol"], ["symbol", "ymd"])
     right = save_bucketed(dividends(spark, data_dir),
-                          wh.unique_table_name("dividends_by_symbol"),
+                          f"{database}.{wh.unique_table_name('dividends_by_symbol')}",
                           new_folder(spark, "dividends_by_symbol"),
-                          DIVIDEND_BUCKETS, ["symbol"], ["symbol", "ymd"])
-    s = spark.table(left).alias("s")
-    d = spark.table(right).alias("d")
+                          buckets, ["symbol"], ["symbol", "ymd"])
+    own = configure(spark.newSession())
+    own.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    s = own.table(left).alias("s")
+    d = own.table(right).alias("d")
     joined = s.hint("merge").join(
         d, (F.col("s.symbol") == F.col("d.symbol"))
         & (F.col("s.ymd") == F.col("d.ymd")), "inner")

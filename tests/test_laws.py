@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderyard.plans import orders, stocks, tweets
+from orderyard.plans import cells, customers, orders, stocks, tweets
 
 
 def test_hourly_rows_sum_to_daily_totals(spark, sf_dir):
@@ -75,3 +75,35 @@ def test_state_counts_sum_to_the_cleansed_rows(spark, sf_dir):
         clean.unpersist()
     by_state = customers.customer_count_by_state(spark, sf_dir)
     assert by_state.agg(F.sum("cnt")).collect()[0][0] == total
+
+
+def test_bucketed_join_reads_one_file_per_bucket_without_a_shuffle(spark, sf_dir):
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(setting)
+    joined = stocks.stock_dividend_bucketed_join(spark, sf_dir)
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get(setting) == before
+    names = [f.rsplit("_", 1)[1] for f in joined.inputFiles()]
+    assert len(names) <= 2 * stocks.DIVIDEND_BUCKETS
+
+
+def test_reports_of_a_stored_day_equal_those_of_the_log(spark, small_dir, tmp_path):
+    store = orders.build_daily_store(spark, small_dir)
+    expected = sorted(map(str, orders.daily_product_sales(spark, small_dir).collect()))
+    stored = orders.daily_product_sales(spark, small_dir, store)
+    assert sorted(map(str, stored.collect())) == expected
+
+
+def test_a_second_merge_into_the_stored_dimension_changes_nothing(spark, small_dir):
+    path = customers.customer_dimension(spark, small_dir)
+    again = customers.customer_dimension_upsert(spark, small_dir, path)
+    first = spark.read.parquet(path).select(*again.columns)
+    assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))
+
+
+def test_transaction_cells_continue_a_given_log(spark, small_dir, tmp_path):
+    log = str(tmp_path / "log")
+    spark.read.parquet(f"{small_dir}/cell_puts.parquet").write.parquet(log)
+    before = spark.read.parquet(log).count()
+    added = cells.cells_from_txns(spark, small_dir, log).count()
+    assert added and spark.read.parquet(log).count() == before + added
