@@ -182,10 +182,26 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and toxicity labels of the documents that may be learnt from."""
-    labels = labels.select("doc_id", F.col("toxic").alias("label")).filter(~held_out())
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label")
+def training_texts(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS
+                   ) -> DataFrame:
+    """Texts and toxicity labels of documents that may be learnt from.
+
+    At most ``rows`` are chosen, by a hash of the text, and copies of a text
+    count once.  The choice is made on hashes, so that only chosen texts move.
+    """
+    docs = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+            .filter("text is not null"))
+    labels = (labels.select("doc_id", F.col("toxic").alias("label"))
+              .filter(~held_out()).filter("label in (0, 1)"))
+    keys = stash(docs.select("doc_id", "text_key").join(labels, "doc_id")
+                 .groupBy("text_key", "label").agg(F.min("doc_id").alias("doc_id")),
+                 "labelled-keys")
+    # Twice the share that is needed, so that few rows meet in the final sort.
+    share = 2 * rows / max(keys.count(), 1)
+    chosen = (keys.filter(F.col("text_key") / 2.0 ** 64 + 0.5 <= share)
+              .orderBy("text_key", "label").limit(rows))
+    return (docs.join(F.broadcast(chosen), ["doc_id", "text_key"])
+            .dropDuplicates(["text_key", "label"]).select("text", "label"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
