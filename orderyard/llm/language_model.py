@@ -1,20 +1,19 @@
 """Score texts with a Katz backoff model learnt from the corpus.
 
 Tokens are lower-cased words and one end mark for each text.  The model is a
-bigram model over the most frequent words; all rarer words share one class, in
-which a word has a probability by its own count.  A seen bigram has its
-Good-Turing discounted count over the count of its first word.  What the
-discounts leave over is spread over the unseen successors by their unigram
+bigram model over all words of the training texts.  A seen bigram has its
+Good-Turing discounted count over the count of its first word and one more.
+What that leaves over is spread over the unseen successors by their unigram
 probabilities, with a backoff weight that makes the sum over all successors
-exactly one.  The begin mark counts as a successor that is never seen, so that
-every context has something to back off to.
-
-A text's bigrams and rare words are written as packed postings, dealt out by
-bigram or word.  The task that gets a bucket has all occurrences of its
-n-grams: it counts those of training texts and adds up, for every text, what
-these counts contribute to its score.  The few numbers that depend on the whole
-corpus, discounts and backoff weights, are filled in afterwards.  No table of
-n-grams is sent to all tasks; only the frequent words are, up to a fixed number.
+exactly one.  A word that no training text has is an unseen successor of every
+word, so every context has something to back off to.
+
+Texts are kept in blocks.  A block asks for the corpus-wide count of each of its
+distinct words and bigrams once, however often and in however many texts they
+occur; the questions are dealt out by n-gram, and the answers go back to the
+block, which then scores its texts.  Neither a frequent n-gram nor a frequent
+word gathers in one task, and no table of words is sent to all tasks.  Backoff
+weights, which only bigrams unseen in training need, are joined in at the end.
 """
 
 from __future__ import annotations
@@ -23,90 +22,52 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderyard.llm.stash import stash
-from orderyard.llm.textbytes import chunks, mix, word_hashes
+from orderyard.llm.textbytes import BASE, chunks, mix, word_hashes
 from orderyard.session import read_table
 
-# Words with a class of their own; class numbers fit 16 bits.
-FREQUENT_WORDS = 65_000
-RARE, END, FIRST_WORD, BEGIN = 0, 1, 2, 65_535
-
 # Counts up to this are discounted.
 DISCOUNTED = 5
 
-# Tokens that one task counts at a time, and texts in one block of postings.
-BUCKET_TOKENS = 5_000_000
-BLOCK_TEXTS = 10_000
+# Tokens of a block of texts, and tokens whose n-grams one task counts at a time.
+BLOCK_TOKENS = 300_000
+BUCKET_TOKENS = 2_000_000
 
 END_HASH = np.uint64(0x452821E638D01377)
+BEGIN_HASH = np.uint64(0xBE5466CF34E90C6C)
+ONE, HALF = np.uint64(1), np.uint64(32)
+
+# Bits of a text's number that tell it from others of its block, and of a
+# block's number that tell it from others of its partition.
+TEXT_BITS, BLOCK_BITS = 22, 21
 
-POSTINGS = ("bigrams boolean, bucket int, keys binary, texts binary, text_keys binary,"
-            " training binary")
+ASKED = "block bigint, bucket int, keys binary, counts binary"
 
-# Rows of texts have text_key and the sums; rows of contexts have context, the
-# number of its successors by count (1 to 6), the total of larger counts, and
-# the unigram probability of its seen successors.
-PARTS = ("text_key bigint, repeats bigint, tokens bigint, known bigint, rare bigint,"
-         " base double, in_class double, seen double, by_count array<bigint>,"
-         " unseen array<int>, context int, successors array<bigint>, larger bigint,"
-         " covered double")
+# The first answer of each bucket also has its number of distinct training words
+# and of bigrams by count (1 to 6).
+ANSWERS = "block bigint, bucket int, counts binary, types bigint, by_count array<bigint>"
 
 
 def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """First and end row, token hashes and text of each token, end marks last."""
-    for low, high, data, offsets in chunks(batch.column("text")):
+    """First and end row, token hashes and tokens in each text, of blocks of texts."""
+    first, parts, size = 0, [], 0
+    for _, high, data, offsets in chunks(batch.column("text")):
         words, begins = word_hashes(data, offsets)
-        yield (low, high, np.insert(words, begins[1:], END_HASH),
-               np.repeat(np.arange(high - low), np.diff(begins) + 1))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = [np.unique(words, return_counts=True) for _, _, words, _ in _tokens(batch)]
-        if parts:
-            words, where = np.unique(np.concatenate([p[0] for p in parts]),
-                                     return_inverse=True)
-            count = np.bincount(where, np.concatenate([p[1] for p in parts]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words.view(np.int64)), pa.array(count.astype(np.int64))],
-                names=["word", "n"])
-
-
-class Vocabulary:
-    """Classes of words and their unigram probabilities."""
-
-    def __init__(self, frequent: pd.DataFrame, tokens: int, types: int, texts: int):
-        self.tokens, self.types = tokens, types
-        words = frequent["word"].to_numpy().astype(np.int64).view(np.uint64)
-        order = np.argsort(words)
-        self.words = words[order]
-        self.count = np.zeros(BEGIN + 1)
-        self.count[FIRST_WORD:FIRST_WORD + len(words)] = frequent["n"].to_numpy()[order]
-        self.count[END] = self.count[BEGIN] = texts
-        self.rare_tokens = tokens - texts - int(frequent["n"].sum())
-        self.rare_types = types - (texts > 0) - len(words)
-        self.count[RARE] = self.rare_tokens
-        # One more for each class, and one for the begin mark.
-        self.chance = (self.count + 1) / (tokens + len(words) + 3)
-        self.chance[BEGIN] = 1 / (tokens + len(words) + 3)
-
-    def classes(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.where(words == END_HASH, END, RARE).astype(np.uint32)
-        place = np.searchsorted(self.words, words)
-        place[place == len(self.words)] = 0
-        known = self.words[place] == words
-        return np.where(words == END_HASH, END,
-                        np.where(known, place + FIRST_WORD, RARE)).astype(np.uint32)
+        parts.append((np.insert(words, begins[1:], END_HASH), np.diff(begins) + 1))
+        size += len(parts[-1][0])
+        if size >= BLOCK_TOKENS or high == batch.num_rows:
+            yield first, high, *map(np.concatenate, zip(*parts, strict=True))
+            first, parts, size = high, [], 0
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Bytes of sorted numbers by significance, which compresses well."""
+    """Bytes of numbers by significance, which compresses well."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
@@ -115,126 +76,134 @@ def _joined(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
 
 
-def _postings(vocabulary, buckets: int):
-    """Pack the bigrams and rare words of a block of texts by bucket."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, BLOCK_TEXTS):
-                batch = whole.slice(at, BLOCK_TEXTS)
-                bigrams, rare = [], []
-                for low, _, words, text in _tokens(batch):
-                    own = vocabulary.value.classes(words)
-                    before = np.append(np.uint32(BEGIN), own[:-1])
-                    before[before == END] = BEGIN
-                    text = (text + low).astype(np.uint16)
-                    bigrams.append((before << np.uint32(16) | own, text))
-                    rare.append((words[own == RARE], text[own == RARE]))
-                for is_bigram, parts in ((True, bigrams), (False, rare)):
-                    if parts:
-                        yield _blocks(batch, is_bigram, *map(np.concatenate, zip(*parts)),
-                                      buckets)
-    return pack
-
-
-def _blocks(batch: pa.RecordBatch, is_bigram: bool, keys: np.ndarray,
-            texts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    order = np.argsort(keys)
-    keys, texts = keys[order], texts[order]
-    bucket = (mix(keys.astype(np.uint64)) % np.uint64(buckets)).astype(np.uint16)
-    order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    text_keys = batch.column("text_key").to_numpy().tobytes()
-    training = batch.column("training").to_numpy(zero_copy_only=False).tobytes()
-    rows = [(is_bigram, b, _planes(keys[order[low:high]]), texts[order[low:high]].tobytes(),
-             text_keys, training)
-            for b, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True))
-            if high > low]
-    kinds = [pa.bool_(), pa.int32(), *[pa.binary()] * 4]
-    columns = zip(*rows, strict=True) if rows else [[]] * 6
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-        names=[c.split()[0] for c in POSTINGS.split(", ")])
-
-
-def _count_bucket(vocabulary) -> Callable[[pa.Table], pa.Table]:
-    """Counts of one bucket, as sums for its texts and its contexts."""
-    def count(blocks: pa.Table) -> pa.Table:
-        blocks = blocks.to_pylist()
-        is_bigram = blocks[0]["bigrams"]
-        kind = np.uint32 if is_bigram else np.uint64
-        keys = np.concatenate([_joined(b["keys"], kind) for b in blocks])
-        text_keys = [np.frombuffer(b["text_keys"], np.int64) for b in blocks]
-        begins = np.cumsum([0, *map(len, text_keys)])
-        text = np.concatenate([np.frombuffer(b["texts"], np.uint16) + begins[i]
-                               for i, b in enumerate(blocks)])
-        text_keys = np.concatenate(text_keys)
-        training = np.concatenate([np.frombuffer(b["training"], bool) for b in blocks])
-        del blocks
-        types, where = np.unique(keys, return_inverse=True)
-        n = np.bincount(where, training[text], len(types))
-
-        def total(values: np.ndarray | None = None, rows=slice(None)) -> np.ndarray:
-            return np.bincount(text[rows], values, len(text_keys))
-
-        zero = np.zeros(len(text_keys), np.int64)
-        size = total()
-        used = np.flatnonzero(size)
-        if not is_bigram:
-            logs = total(np.log10(n + 1)[where])
-            return _part(text_key=text_keys[used], repeats=zero[used], tokens=zero[used],
-                         known=total(n[where] > 0)[used].astype(np.int64),
-                         rare=size[used], base=logs[used], in_class=logs[used])
-        before, own = types >> np.uint32(16), types & np.uint32(0xFFFF)
-        frequent = own != RARE
-        large = n > DISCOUNTED
-        history = np.log10(vocabulary.value.count[before] + 1)
-        logs = np.where(n > 0, np.where(large, np.log10(np.maximum(n, 1)), 0) - history,
-                        np.log10(vocabulary.value.chance[own]))
-        base = np.where(frequent, np.log10(vocabulary.value.count[own] + 1), 0)
-        known = frequent & (vocabulary.value.count[own] > 0)
-        by_count = np.stack([total(None, (n == r)[where]) for r in
-                             range(1, DISCOUNTED + 1)], 1)[used]
-        unseen = np.flatnonzero(n[where] == 0)
-        unseen = unseen[np.argsort(text[unseen], kind="stable")]
-        edges = np.searchsorted(text[unseen], np.append(used, len(text_keys)))
-        texts = _part(
-            text_key=text_keys[used], repeats=total(own[where] == END)[used].astype(np.int64),
-            tokens=size[used], known=total(known[where])[used].astype(np.int64),
-            rare=zero[used], base=total(base[where])[used], in_class=np.zeros(len(used)),
-            seen=total(logs[where])[used], by_count=_lists(by_count),
-            unseen=pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(
-                before[where[unseen]].astype(np.int32))))
-        counted = np.flatnonzero(n > 0)
-        context, place = np.unique(before[counted], return_inverse=True)
-        successors = np.stack([np.bincount(place, n[counted] == r, len(context)) for r in
-                               range(1, DISCOUNTED + 2)], 1).astype(np.int64)
-        contexts = _part(
-            context=context.astype(np.int32), successors=_lists(successors),
-            larger=np.bincount(place, np.where(large, n, 0)[counted],
-                               len(context)).astype(np.int64),
-            covered=np.bincount(place, vocabulary.value.chance[own[counted]], len(context)))
-        return pa.concat_tables([texts, contexts])
-    return count
-
-
-def _lists(rows: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(
-        pa.array(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)),
-        pa.array(rows.ravel()))
-
-
-PART_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "int": pa.int32(),
-              "array<bigint>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
-
-
-def _part(**columns) -> pa.Table:
-    """Rows of ``PARTS`` with nulls in the columns that aren't given."""
+def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """Rows with nulls in the columns that aren't given."""
     size = len(next(iter(columns.values())))
-    out = {}
-    for name, kind in (c.split() for c in PARTS.split(", ")):
-        kind = PART_TYPES[kind]
-        out[name] = pa.array(columns[name], kind) if name in columns else pa.nulls(size, kind)
-    return pa.table(out)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
+         for f in schema], schema=schema)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts, each token as its word's place among the block's words."""
+    block = TaskContext.get().partitionId() << BLOCK_BITS
+    for batch in batches:
+        training = batch.column("training").to_numpy(zero_copy_only=False)
+        for low, high, hashes, lengths in _tokens(batch):
+            words, place, count = np.unique(hashes, return_inverse=True, return_counts=True)
+            order = np.argsort(-count)
+            rank = np.empty(len(words), np.uint32)
+            rank[order] = np.arange(len(words))
+            learnt = training[low:high]
+            columns = {
+                "block": pa.array([block]),
+                "doc_ids": pa.ListArray.from_arrays(
+                    pa.array([0, high - low], pa.int32()),
+                    batch.column("doc_id").slice(low, high - low)),
+                "training": pa.array([learnt.tobytes()]),
+                "lengths": pa.array([_planes(lengths.astype(np.int64))]),
+                "words": pa.array([words[order].tobytes()]),
+                "tokens": pa.array([_planes(rank[place])]),
+                "size": pa.array([len(hashes)]),
+                "learnt": pa.array([int(lengths[learnt].sum())])}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+            block += 1
+
+
+class Block:
+    """The distinct words and bigrams of a block of texts.
+
+    Keys of words are even and those of bigrams odd.  They are dealt out by
+    their upper bits, so sorted keys are sorted by bucket too.
+    """
+
+    def __init__(self, row: dict, buckets: int):
+        self.training = np.frombuffer(row["training"], bool)
+        self.lengths = _joined(row["lengths"], np.int64)
+        self.tokens = _joined(row["tokens"], np.uint32)
+        self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        self.words = np.append(np.frombuffer(row["words"], np.uint64), BEGIN_HASH)
+        before = np.roll(self.tokens, 1)
+        before[np.cumsum(self.lengths) - self.lengths] = len(self.words) - 1
+        pairs, self.pair = np.unique(before.astype(np.uint64) << HALF | self.tokens,
+                                     return_inverse=True)
+        self.before = (pairs >> HALF).astype(np.int64)
+        self.own = pairs.astype(np.uint32)
+        keys = np.concatenate([
+            mix(self.words) & ~ONE,
+            mix(mix(self.words[self.before]) * np.uint64(BASE) + self.words[self.own]) | ONE])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+        self.edges = np.searchsorted(_bucket(self.keys, buckets), np.arange(buckets + 1))
+
+    def counts(self) -> np.ndarray:
+        """For each key twice its count in training texts, plus a mark.
+
+        The mark is one for words that other texts have.
+        """
+        learnt = self.training[self.text]
+        words = np.bincount(self.tokens, learnt, len(self.words)).astype(np.int64)
+        words[-1] = self.training.sum()
+        every = np.bincount(self.tokens, minlength=len(self.words))
+        every[-1] = len(self.training)
+        pairs = np.bincount(self.pair, learnt, len(self.before)).astype(np.int64)
+        return np.concatenate([words * 2 + (every > words), pairs * 2]
+                              )[self.order].astype(np.uint32)
+
+
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (keys >> HALF) * np.uint64(buckets) >> HALF
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _ask(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The keys of each block and their counts in it, by bucket."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = Block(row, buckets)
+            counts = block.counts()
+            used = np.flatnonzero(np.diff(block.edges))
+            parts = [slice(*block.edges[b:b + 2]) for b in used]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([row["block"]] * len(used), pa.int64()), pa.array(used, pa.int32()),
+                pa.array([_planes(block.keys[p]) for p in parts], pa.binary()),
+                pa.array([_planes(counts[p]) for p in parts], pa.binary())],
+                names=["block", "bucket", "keys", "counts"])
+    return ask
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Corpus-wide counts of one bucket's keys, for each block that asks.
+
+    They are doubled and marked like those of the blocks.  A bigram is marked
+    for one of the blocks that have it, which alone adds it to its context.
+    """
+    blocks = asked.column("block")
+    keys = [_joined(k.as_py(), np.uint64) for k in asked.column("keys")]
+    ends = np.cumsum([0, *map(len, keys)])
+    types, first, where = np.unique(np.concatenate(keys), return_index=True,
+                                    return_inverse=True)
+    del keys
+    counts = np.concatenate([_joined(c.as_py(), np.uint32) for c in asked.column("counts")])
+    n = np.bincount(where, counts >> 1, len(types)).astype(np.int64)
+    is_pair = (types & ONE).astype(bool)
+    marked = ~is_pair & (np.bincount(where, counts & 1, len(types)) > 0)
+    answers = (n * 2 + marked)[where]
+    answers[first[is_pair]] += 1
+    rest = [None] * (len(blocks) - 1)
+    by_count = np.bincount(np.minimum(n[is_pair], DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+    return pa.table({
+        "block": blocks, "bucket": asked.column("bucket"),
+        "counts": pa.array([_planes(answers[a:b]) for a, b in
+                            zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
+        "types": pa.array([int((n[~is_pair] > 0).sum()), *rest], pa.int64()),
+        "by_count": pa.array([by_count[1:DISCOUNTED + 2].tolist(), *rest],
+                             pa.list_(pa.int64()))})
 
 
 def discounts(types_by_count: list[int]) -> np.ndarray:
@@ -254,16 +223,55 @@ def discounts(types_by_count: list[int]) -> np.ndarray:
     return out
 
 
-def backoff_weights(contexts: pd.DataFrame, ratios: np.ndarray, count: np.ndarray
-                    ) -> np.ndarray:
-    """Weight of the unigram probability of an unseen successor, by context."""
-    weights = np.ones(BEGIN + 1)
-    if len(contexts):
-        at = contexts["context"].to_numpy()
-        few = np.array(contexts["successors"].tolist())[:, :DISCOUNTED]
-        kept = few @ (ratios * np.arange(1, DISCOUNTED + 1)) + contexts["larger"]
-        weights[at] = (1 - kept / (count[at] + 1)) / (1 - contexts["covered"])
-    return weights
+def _score(buckets: int, size: int, ratios: np.ndarray, schema: pa.Schema
+           ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scores of texts without backoff weights, and what these weights need.
+
+    ``size`` is the denominator of unigram probabilities.  Rows of texts have
+    text, doc_id and the sums.  Rows with kept and covered have what a block
+    adds to a context: the probability of seen successors and their unigram
+    probability.  Rows with texts name the texts, once for each unseen
+    bigram, that need the weight of a context.
+    """
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = Block(row, buckets)
+            answers = np.empty(len(block.order), np.int64)
+            answers[block.order] = np.concatenate(
+                [_joined(a["counts"], np.int64)
+                 for a in sorted(row["answers"], key=lambda a: a["bucket"])])
+            marked, answers = answers & 1 > 0, answers >> 1
+            words, pairs = np.split(answers, [len(block.words)])
+            needed, own_pair = np.split(marked, [len(block.words)])
+            chance = (words + 1) / size
+            kept = pairs.astype(float)
+            few = (pairs > 0) & (pairs <= DISCOUNTED)
+            kept[few] *= ratios[pairs[few] - 1]
+            kept /= words[block.before] + 1
+            logs = np.log10(np.where(pairs > 0, kept, chance[block.own]))
+
+            def total(values: np.ndarray, block=block) -> np.ndarray:
+                return np.bincount(block.text, values, len(block.lengths))
+
+            texts = (row["block"] << TEXT_BITS) + np.arange(len(block.lengths))
+            yield _batch(schema, text=texts, doc_id=row["doc_ids"], n_tokens=block.lengths,
+                         n_known=total((words > 0)[block.tokens]).astype(np.int64),
+                         base_score=total(np.log10(chance)[block.tokens]),
+                         score=total(logs[block.pair]))
+            own = np.flatnonzero(own_pair & (pairs > 0) & needed[block.before])
+            context, place = np.unique(block.before[own], return_inverse=True)
+            yield _batch(schema, context=block.words[context].view(np.int64),
+                         kept=np.bincount(place, kept[own], len(context)),
+                         covered=np.bincount(place, chance[block.own[own]], len(context)))
+            unseen = np.flatnonzero((pairs == 0)[block.pair])
+            before = block.before[block.pair[unseen]]
+            order = np.argsort(before, kind="stable")
+            context, begins = np.unique(before[order], return_index=True)
+            yield _batch(schema, context=block.words[context].view(np.int64),
+                         texts=pa.ListArray.from_arrays(
+                             pa.array(np.append(begins, len(order)), pa.int32()),
+                             pa.array(texts[block.text[unseen[order]]])))
+    return score
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -275,61 +283,37 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     in an add-one unigram model and in the backoff model.  A null text is empty
     and has its end mark alone.  Repeated rows are each learnt from and scored.
     """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                       F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("text_key"),
-                       F.coalesce(training, F.lit(False)).alias("training"))
-    counts = stash(docs.filter("training").select("text")
-                   .mapInArrow(_count_words, "word bigint, n bigint")
-                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
-    end = int(END_HASH.view(np.int64))
-    size = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(
-        F.col("word") == end, F.col("n")))).first()
-    tokens, types, texts = (int(x or 0) for x in size)
-    frequent = (counts.filter(F.col("word") != end).orderBy(F.desc("n"), "word")
-                .limit(FREQUENT_WORDS).toPandas())
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(frequent, tokens, types, texts))
-    buckets = 8 + math.ceil(tokens / BUCKET_TOKENS)
-    parts = stash(docs.select("text", "text_key", "training")
-                  .mapInArrow(_postings(vocabulary, buckets), POSTINGS)
-                  .groupBy("bigrams", "bucket")
-                  .applyInArrow(_count_bucket(vocabulary), PARTS), "counts")
-    contexts = (parts.filter("context is not null").groupBy("context").agg(
-        F.array(*[F.sum(F.col("successors")[r]) for r in range(DISCOUNTED + 1)])
-        .alias("successors"), F.sum("larger").alias("larger"),
-        F.sum("covered").alias("covered")).toPandas())
-    by_count = (np.sum(contexts["successors"].tolist(), axis=0) if len(contexts)
-                else np.zeros(DISCOUNTED + 1))
-    ratios = discounts(by_count)
-    weights = spark.sparkContext.broadcast(np.log10(
-        backoff_weights(contexts, ratios, vocabulary.value.count)))
-
-    @F.pandas_udf("double")
-    def backed_off(unseen: pd.Series) -> pd.Series:
-        sizes = unseen.map(lambda x: 0 if x is None else len(x)).to_numpy()
-        full = [x for x in unseen if x is not None and len(x)]
-        logs = weights.value[np.concatenate(full)] if full else np.zeros(0)
-        return pd.Series(np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs,
-                                     len(sizes)))
-
-    discounted = sum((F.coalesce(F.col("by_count")[r - 1], F.lit(0))
-                      * math.log10(r * ratios[r - 1]) for r in range(1, DISCOUNTED + 1)),
-                     F.lit(0.0))
-    sums = (parts.filter("text_key is not null")
-            .withColumn("total", F.coalesce("seen", F.lit(0.0)) + F.col("in_class")
-                        + discounted + backed_off("unseen"))
-            .groupBy("text_key").agg(*[F.sum(c).alias(c) for c in (
-                "repeats", "tokens", "known", "rare", "base", "total")]))
-    voc = vocabulary.value
-    in_class = math.log10(voc.rare_tokens + voc.rare_types + 1)
-    each = {c: F.col(c) / F.col("repeats") for c in ("tokens", "known", "rare", "base",
-                                                     "total")}
-    return docs.select("doc_id", "text_key").join(sums, "text_key").select(
-        "doc_id", each["tokens"].cast("bigint").alias("n_tokens"),
-        each["known"].cast("bigint").alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (each["base"] - each["tokens"] * math.log10(tokens + types + 1)).alias("base_score"),
-        (each["total"] - each["rare"] * in_class).alias("score"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    blocks = stash(docs.select("doc_id", "text",
+                               F.coalesce(training, F.lit(False)).alias("training"))
+                   .mapInArrow(_pack, f"block bigint, doc_ids array<{kind}>, training binary,"
+                                      " lengths binary, words binary, tokens binary,"
+                                      " size bigint, learnt bigint"), "blocks")
+    every, tokens = (int(x or 0) for x in blocks.agg(F.sum("size"), F.sum("learnt")).first())
+    buckets = 8 + math.ceil(every / BUCKET_TOKENS)
+    answers = stash(blocks.drop("doc_ids").mapInArrow(_ask(buckets), ASKED)
+                    .groupBy("bucket").applyInArrow(_answer, ANSWERS), "counts")
+    sums = answers.agg(F.sum("types"), *[F.sum(F.col("by_count")[r])
+                                         for r in range(DISCOUNTED + 1)]).first()
+    types, *by_count = (int(x or 0) for x in sums)
+    # The begin mark is counted like a word but isn't one.
+    types -= tokens > 0
+    parts = (f"text bigint, doc_id {kind}, n_tokens bigint, n_known bigint, base_score double,"
+             " score double, context bigint, kept double, covered double, texts array<bigint>")
+    schema = to_arrow_schema(docs.sparkSession.createDataFrame([], parts).schema)
+    parts = stash(
+        blocks.join(answers.groupBy("block").agg(
+            F.collect_list(F.struct("bucket", "counts")).alias("answers")), "block")
+        .mapInArrow(_score(buckets, tokens + types + 1, discounts(by_count), schema), parts),
+        "scores")
+    weights = parts.filter("kept is not null").groupBy("context").agg(
+        F.log10((1 - F.sum("kept")) / (1 - F.sum("covered"))).alias("weight"))
+    backed_off = (parts.filter("texts is not null").select("context", "texts")
+                  .join(weights, "context").select(F.explode("texts").alias("text"), "weight")
+                  .groupBy("text").agg(F.sum("weight").alias("weight")))
+    return parts.filter("text is not null").join(backed_off, "text", "left").select(
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
+        "base_score", (F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"))
 
 
 def held_out() -> Column:

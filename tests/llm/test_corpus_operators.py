@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -187,6 +188,39 @@ def test_backoff_model_is_normalised_and_counts_are_exact(docs):
     assert 0 < sum(10 ** r.score for r in scored.collect()) < 1
 
 
+def backoff_scores(texts: list[list], training: list[list]) -> list[float]:
+    """Scores of lists of tokens, computed from plain dictionaries of all counts."""
+    count = Counter(w for words in training for w in words)
+    count["begin"] = len(training)
+    pairs = Counter(p for words in training for p in itertools.pairwise(["begin", *words]))
+    size = sum(map(len, training)) + len(count)
+    by_count = Counter(pairs.values())
+    ratios = language_model.discounts([by_count[r] for r in range(1, 7)])
+    chance = lambda w: (count[w] + 1) / size
+    seen = {(a, b): n * (ratios[n - 1] if n <= 5 else 1) / (count[a] + 1)
+            for (a, b), n in pairs.items()}
+    kept, covered = Counter(), Counter()
+    for (a, b), p in seen.items():
+        kept[a] += p
+        covered[a] += chance(b)
+    return [sum(math.log10(seen.get((a, b)) or chance(b) * (1 - kept[a]) / (1 - covered[a]))
+                for a, b in itertools.pairwise(["begin", *words])) for words in texts]
+
+
+def test_every_word_has_bigrams_of_its_own(spark):
+    # Made-up words, more than 16 bits can number, and each follows only one other.
+    words = [f"w{i}" for i in range(70_000)]
+    rows = [(i, " ".join(words[i * 100:i * 100 + 100])) for i in range(700)]
+    rows += [(i + 1000, rows[i][1]) for i in range(0, 700, 3)]
+    rows += [(5001, "w69998 w69999"), (5002, "w69999 w69998"), (5003, "w5 new w7 w8 w8")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: r.score for r in language_model.score_texts(
+        docs, F.col("doc_id") < 5000).collect()}
+    tokens = [[*text.split(), None] for _, text in rows]
+    want = backoff_scores(tokens, tokens[:-3])
+    assert [got[i] for i, _ in rows] == pytest.approx(want, abs=1e-6)
+
+
 def test_toxicity_separates_held_out_texts(spark):
     random.seed(4)
     words = ["lomi", "tarn", "vesu", "pilt", "quay", "orrin"]
