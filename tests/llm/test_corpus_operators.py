@@ -221,6 +221,18 @@ def test_every_word_has_bigrams_of_its_own(spark):
     assert [got[i] for i, _ in rows] == pytest.approx(want, abs=1e-6)
 
 
+def test_a_frequent_bigram_is_counted_per_block_not_per_text(spark):
+    docs = spark.createDataFrame([(i, "ka lomi " * 50) for i in range(3000)],
+                                 "doc_id bigint, text string").coalesce(1)
+    blocks = docs.select("doc_id", "text", F.lit(True).alias("training")).mapInArrow(
+        language_model._pack, "block bigint, doc_ids array<bigint>, training binary,"
+        " lengths binary, words binary, tokens binary, size bigint, learnt bigint")
+    asked = blocks.drop("doc_ids").mapInArrow(language_model._ask(8), language_model.ASKED)
+    # Three words with the end mark, the begin mark and four bigrams.
+    sizes = asked.groupBy("block").agg(F.sum(F.length("keys") / 8).alias("n")).collect()
+    assert [r.n for r in sizes] == [8] * len(sizes) and 0 < len(sizes) < 5
+
+
 def test_toxicity_separates_held_out_texts(spark):
     random.seed(4)
     words = ["lomi", "tarn", "vesu", "pilt", "quay", "orrin"]
