@@ -1,12 +1,14 @@
 """Find training documents that contain items of a benchmark.
 
-The benchmark becomes a BM25 index: for each word, the items that have it and
-its share of each item's own score.  Every document is cut into overlapping
-passages long enough for any item, and every passage is a query.
+The benchmark becomes a BM25 index: for each word, the entries that have it and
+its share of each entry's own score.  An item is an entry as a whole, and so are
+its question and its answer, which can lie far apart in a document.  Every
+document is cut into overlapping passages long enough for any entry, and every
+passage is a query.
 
-Retrieval prunes as block-max WAND does, without losing a result.  Items lie in
+Retrieval prunes as block-max WAND does, without losing a result.  Entries lie in
 blocks; a word's weight in a block is bounded by its largest share there.  The
-most common words of an item together stay below the threshold, so an item can
+most common words of an entry together stay below the threshold, so an entry can
 only be reached through its other words, and its block only if the bounds of
 the words found add up to the threshold.  What remains is scored in full, and
 then checked word for word: an item counts as contained if enough of its
@@ -30,9 +32,9 @@ from orderyard.session import read_table
 
 # Items whose index is sent to every task at once; more are done in turns.
 INDEX_ITEMS = 20_000
-BLOCK_ITEMS = 16
+BLOCK_ENTRIES = 16
 
-# A passage must cover this share of an item's BM25 score, of which the
+# A passage must cover this share of an entry's BM25 score, of which the
 # commonest words, left out at first, may make up the smaller share.
 THRESHOLD, COMMON_SHARE = 0.6, 0.3
 
@@ -68,16 +70,22 @@ class ItemIndex:
         terms = [Counter(words[a:b].tolist())
                  for a, b in zip(begins[:-1], begins[1:], strict=True)]
         sizes = np.diff(begins)
+        # A part without a sequence of its own can't make up for the other part.
+        parts, edges = words_of([part for item in items for part in item[1:]])
+        long = np.flatnonzero(np.diff(edges) >= shingle_words)
+        entries = terms + [Counter(parts[edges[k]:edges[k + 1]].tolist()) for k in long]
+        self.owner = np.append(np.arange(len(items)), long // 2)
+        lengths = np.append(sizes, np.diff(edges)[long])
         # A passage that starts every ``stride`` words holds any item whole.
         self.stride = int(sizes.max())
         spread = Counter(term for item in terms for term in item)
         postings = []
         self.shares = []
-        self.rest = np.zeros(len(items))
-        for i, item in enumerate(terms):
-            norm = K1 * (1 - B + B * sizes[i] / sizes.mean())
+        self.rest = np.zeros(len(entries))
+        for i, entry in enumerate(entries):
+            norm = K1 * (1 - B + B * lengths[i] / sizes.mean())
             weight = {t: math.log(1 + (len(items) - spread[t] + 0.5) / (spread[t] + 0.5))
-                      * n * (K1 + 1) / (n + norm) for t, n in item.items()}
+                      * n * (K1 + 1) / (n + norm) for t, n in entry.items()}
             total = sum(weight.values())
             self.shares.append({t: w / total for t, w in weight.items()})
             for term, share in sorted(self.shares[-1].items(),
@@ -87,22 +95,22 @@ class ItemIndex:
                 else:
                     postings.append((term, i, share))
         postings.sort()
-        term, item, share = zip(*postings, strict=True)
+        term, entry, share = zip(*postings, strict=True)
         term = np.array(term, np.uint64)
-        self.item, self.share = np.array(item), np.array(share)
+        self.entry, self.share = np.array(entry), np.array(share)
         self.terms, self.begins = np.unique(term, return_index=True)
         self.begins = np.append(self.begins, len(term))
         self.maybe = np.zeros(1 << 16, bool)
         self.maybe[self.terms >> np.uint64(48)] = True
-        # The largest share of each word in each block of items.
+        # The largest share of each word in each block of entries.
         pair = np.repeat(np.arange(len(self.terms)), np.diff(self.begins))
-        keys = pair * (len(items) // BLOCK_ITEMS + 1) + self.item // BLOCK_ITEMS
+        keys = pair * (len(entries) // BLOCK_ENTRIES + 1) + self.entry // BLOCK_ENTRIES
         first = np.flatnonzero(np.diff(keys, prepend=-1))
-        self.block = (self.item // BLOCK_ITEMS)[first]
+        self.block = (self.entry // BLOCK_ENTRIES)[first]
         self.block_share = np.maximum.reduceat(self.share, first)
         self.block_begins = np.searchsorted(pair[first], np.arange(len(self.terms) + 1))
         self.block_rest = np.maximum.reduceat(
-            self.rest, np.arange(0, len(items), BLOCK_ITEMS))
+            self.rest, np.arange(0, len(entries), BLOCK_ENTRIES))
 
     def _sets(self, texts: list[str]) -> list[tuple[int, np.ndarray]]:
         """Words in a sequence and the sequences; a short text is one sequence."""
@@ -126,7 +134,7 @@ class ItemIndex:
         return found[total >= THRESHOLD - 1e-9]
 
     def candidates(self, words: np.ndarray, begins: np.ndarray) -> set[tuple[int, int]]:
-        """(text, item) of all passages that score at least the threshold."""
+        """(text, item) of all passages that score at least the threshold for an entry."""
         near = np.flatnonzero(self.maybe[words >> np.uint64(48)])
         term = np.searchsorted(self.terms, words[near])
         hit = self.terms[np.minimum(term, len(self.terms) - 1)] == words[near]
@@ -144,15 +152,15 @@ class ItemIndex:
         keep = np.isin(passage, np.unique(blocks // len(self.block_rest)))
         passage, term = passage[keep], term[keep]
         found = set()
-        for code in self._reached(passage, term, self.begins, self.item, self.share,
+        for code in self._reached(passage, term, self.begins, self.entry, self.share,
                                   self.rest):
-            number, item = divmod(int(code), len(self.rest))
+            number, entry = divmod(int(code), len(self.rest))
             text = int(np.searchsorted(starts, number, "right")) - 1
             low = begins[text] + (number - starts[text] - 1) * self.stride
             inside = set(words[max(low, begins[text]):min(low + 2 * self.stride,
                                                           begins[text + 1])].tolist())
-            if sum(s for t, s in self.shares[item].items() if t in inside) >= THRESHOLD:
-                found.add((text, item))
+            if sum(s for t, s in self.shares[entry].items() if t in inside) >= THRESHOLD:
+                found.add((text, int(self.owner[entry])))
         return found
 
     def leaks(self, data: np.ndarray, offsets: np.ndarray, least: float

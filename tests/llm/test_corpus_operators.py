@@ -266,6 +266,17 @@ def test_leaks_are_found_whatever_case_and_punctuation(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [11, 12, 13]
 
 
+def test_leaks_are_found_with_the_answer_far_from_the_question(spark):
+    # A made-up exam with its key at the end.
+    question = " ".join(f"ask{i}" for i in range(20))
+    answer = " ".join(f"reply{i}" for i in range(20))
+    items = spark.createDataFrame([(1, question, answer)],
+                                  "item_id bigint, question string, answer string")
+    docs = spark.createDataFrame(
+        [(1, f"{question} {'so on ' * 500} {answer}", None), (2, question, None)], DOCS)
+    assert [r.doc_id for r in benchmark_leaks.find_leaks(docs, items).collect()] == [1]
+
+
 def test_arc_archives_become_warc_with_revisits(spark, tmp_path):
     # Made-up captures in both header versions; payload "A" repeats.
     payloads = {1: "A" * 1500, 2: "b\r\n\r\nWARC/1.1", 3: "A" * 1500, 4: "", 5: "A" * 1500}
