@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +41,27 @@ THRESHOLD, COMMON_SHARE = 0.6, 0.3
 
 K1, B = 1.2, 0.75
 
+# Beyond ASCII, what is no letter, mark or number separates words, and each
+# character of a script written without spaces is a word.
+OTHER_GAPS = regex.compile(r"[^\x00-\x7f\p{L}\p{M}\p{N}]+")
+UNSPACED = regex.compile(r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}"
+                         r"\p{Myanmar}])")
+
 # Bytes that separate words: all ASCII except letters and digits.
 GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
+def spaced(text: str) -> bytes:
+    """A text in small letters, with ASCII between all its words."""
+    text = text.lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", OTHER_GAPS.sub(" ", text))
+    return text.encode()
+
+
 def lowered(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same run of texts in small letters."""
-    texts = [data[a:b].tobytes().decode("utf-8", "replace").lower().encode()
+    """The same run of texts in small letters, with ASCII between all words."""
+    texts = [spaced(data[a:b].tobytes().decode("utf-8", "replace"))
              for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     return (np.frombuffer(b"".join(texts), np.uint8),
             np.cumsum([0, *map(len, texts)]))
@@ -54,7 +69,7 @@ def lowered(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of a list of texts, and where each text's words begin."""
-    parts = [text.lower().encode() for text in texts]
+    parts = [spaced(text) for text in texts]
     return word_hashes(np.frombuffer(b"".join(parts), np.uint8),
                        np.cumsum([0, *map(len, parts)]), GAPS)
 

@@ -277,6 +277,19 @@ def test_leaks_are_found_with_the_answer_far_from_the_question(spark):
     assert [r.doc_id for r in benchmark_leaks.find_leaks(docs, items).collect()] == [1]
 
 
+def test_leaks_are_found_without_spaces_and_between_curly_quotes(spark):
+    # Made-up items and texts.
+    items = spark.createDataFrame(
+        [(1, "河边的旧码头在什么时候关闭", "第一次霜冻之前"),
+         (2, "Which quay did the boats leave", "the old one near Orrin")],
+        "item_id bigint, question string, answer string")
+    docs = spark.createDataFrame(
+        [(1, "他们说河边的旧码头在什么时候关闭？第一次霜冻之前。然后回家了", None),
+         (2, "so “which quay”—did the ‘boats’ leave… the old one—near “Orrin”", None)], DOCS)
+    found = benchmark_leaks.find_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.overlap) for r in found} == {(1, 1, 1.0), (2, 2, 1.0)}
+
+
 def test_arc_archives_become_warc_with_revisits(spark, tmp_path):
     # Made-up captures in both header versions; payload "A" repeats.
     payloads = {1: "A" * 1500, 2: "b\r\n\r\nWARC/1.1", 3: "A" * 1500, 4: "", 5: "A" * 1500}
