@@ -18,6 +18,7 @@ five-word sequences, over question and answer, occur in the document.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -44,6 +45,7 @@ K1, B = 1.2, 0.75
 # Beyond ASCII, what is no letter, mark or number separates words, and each
 # character of a script written without spaces is a word.
 OTHER_GAPS = regex.compile(r"[^\x00-\x7f\p{L}\p{M}\p{N}]+")
+BEYOND_LATIN = re.compile("[^\x00-\x7f\xc0-\xd6\xd8-\xf6\xf8-\u02af]")
 UNSPACED = regex.compile(r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}"
                          r"\p{Myanmar}])")
 
@@ -54,7 +56,7 @@ GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 def spaced(text: str) -> bytes:
     """A text in small letters, with ASCII between all its words."""
     text = text.lower()
-    if not text.isascii():
+    if BEYOND_LATIN.search(text):
         text = UNSPACED.sub(r" \1 ", OTHER_GAPS.sub(" ", text))
     return text.encode()
 
@@ -74,10 +76,30 @@ def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
                        np.cumsum([0, *map(len, parts)]), GAPS)
 
 
+class ItemWords:
+    """What all items of a benchmark together say about its words."""
+
+    def __init__(self):
+        self.items = self.total = self.longest = 0
+        self.spread = Counter()
+
+    def add(self, items: list[tuple[int, str, str]]) -> None:
+        words, begins = words_of([f"{q} {a}" for _, q, a in items])
+        self.items += len(items)
+        self.total += len(words)
+        self.longest = max(self.longest, int(np.diff(begins).max(initial=0)))
+        for a, b in zip(begins[:-1], begins[1:], strict=True):
+            self.spread.update(set(words[a:b].tolist()))
+
+
 class ItemIndex:
-    """Inverted index of the items (id, question, answer), none without words."""
+    """Inverted index of some items (id, question, answer), none without words.
+
+    Scores depend on the words of all items, not on which share an index.
+    """
 
-    def __init__(self, items: list[tuple[int, str, str]], shingle_words: int):
+    def __init__(self, items: list[tuple[int, str, str]], shingle_words: int,
+                 every: ItemWords):
         self.shingle_words = shingle_words
         words, begins = words_of([f"{q} {a}" for _, q, a in items])
         self.ids = [item[0] for item in items]
@@ -92,14 +114,13 @@ class ItemIndex:
         self.owner = np.append(np.arange(len(items)), long // 2)
         lengths = np.append(sizes, np.diff(edges)[long])
         # A passage that starts every ``stride`` words holds any item whole.
-        self.stride = int(sizes.max())
-        spread = Counter(term for item in terms for term in item)
+        self.stride, spread = every.longest, every.spread
         postings = []
         self.shares = []
         self.rest = np.zeros(len(entries))
         for i, entry in enumerate(entries):
-            norm = K1 * (1 - B + B * lengths[i] / sizes.mean())
-            weight = {t: math.log(1 + (len(items) - spread[t] + 0.5) / (spread[t] + 0.5))
+            norm = K1 * (1 - B + B * lengths[i] * every.items / every.total)
+            weight = {t: math.log(1 + (every.items - spread[t] + 0.5) / (spread[t] + 0.5))
                       * n * (K1 + 1) / (n + norm) for t, n in entry.items()}
             total = sum(weight.values())
             self.shares.append({t: w / total for t, w in weight.items()})
@@ -182,11 +203,14 @@ class ItemIndex:
               ) -> list[tuple[int, int, float, float, float]]:
         """Text, item id and shares of the item, question and answer it contains."""
         words, begins = word_hashes(*lowered(data, offsets), GAPS)
-        out = []
+        out, last, seen = [], None, {}
         for text, item in sorted(self.candidates(words, begins)):
+            if text != last:
+                last, seen = text, {}
             own = words[begins[text]:begins[text + 1]]
-            seen = {size: shingle_hashes(own, np.array([0, len(own)]), size)[0]
-                    for size, _ in self.shingles[item]}
+            for size, _ in self.shingles[item]:
+                if size not in seen:
+                    seen[size] = shingle_hashes(own, np.array([0, len(own)]), size)[0]
             shares = [float(np.isin(part, seen[size]).mean()) if len(part) else 1.0
                       for size, part in self.shingles[item]]
             if shares[0] >= least:
@@ -201,12 +225,18 @@ def item_indexes(items: DataFrame, shingle_words: int) -> Iterator[ItemIndex]:
         F.coalesce("answer", F.lit(""))).toDF("item_id", "question", "answer")
         .distinct(), "items")
     turns = math.ceil(items.count() / INDEX_ITEMS)
-    for turn in range(turns):
+
+    def rows_of(turn: int) -> list[tuple]:
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn).collect()
-        rows = [tuple(row) for row in sorted(rows)
+        return [tuple(row) for row in sorted(rows)
                 if len(words_of([f"{row.question} {row.answer}"])[0])]
-        if rows:
-            yield ItemIndex(rows, shingle_words)
+
+    every = ItemWords()
+    for turn in range(turns):
+        every.add(rows_of(turn))
+    for turn in range(turns):
+        if rows := rows_of(turn):
+            yield ItemIndex(rows, shingle_words, every)
 
 
 LEAKS = ("doc_id bigint, item_id bigint, overlap double, question_overlap double,"

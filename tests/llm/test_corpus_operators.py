@@ -290,6 +290,19 @@ def test_leaks_are_found_without_spaces_and_between_curly_quotes(spark):
     assert {(r.doc_id, r.item_id, r.overlap) for r in found} == {(1, 1, 1.0), (2, 2, 1.0)}
 
 
+def test_item_scores_do_not_depend_on_how_items_are_split(spark, monkeypatch):
+    items = spark.createDataFrame(
+        [(i, f"which quay {'of Tarn ' * (i % 7)} has w{i} and w{i % 5}", f"the x{i % 3}")
+         for i in range(40)], "item_id bigint, question string, answer string")
+
+    def shares() -> dict:
+        return {item: index.shares[i] for index in benchmark_leaks.item_indexes(items, 5)
+                for i, item in enumerate(index.ids)}
+    whole = shares()
+    monkeypatch.setattr(benchmark_leaks, "INDEX_ITEMS", 10)
+    assert len(whole) == 40 and shares() == whole
+
+
 def test_arc_archives_become_warc_with_revisits(spark, tmp_path):
     # Made-up captures in both header versions; payload "A" repeats.
     payloads = {1: "A" * 1500, 2: "b\r\n\r\nWARC/1.1", 3: "A" * 1500, 4: "", 5: "A" * 1500}
