@@ -1,20 +1,18 @@
 """Remove passages that an earlier document already contains.
 
 A byte goes if it lies in a string of ``width`` bytes that also starts in a
-document with a smaller id.  That asks for the order of all suffixes of the
-corpus up to ``width`` bytes, which is found by induced sorting on disk:
-
-* Only sample suffixes are sorted.  The sample of a position is the start of
-  the smallest ``sample``-byte string (by hash) among those that begin in its
-  next ``width - sample + 1`` places, so equal strings have equal samples and
-  only about one suffix in fifteen is carried.  Each carries a key for its
-  first bytes and a key for the whole stretch of text that depends on it.
-* Spark's external sort brings equal samples together in runs on disk, and one
-  pass over the sorted suffixes compares neighbours: a stretch that is equal
-  as a whole settles every suffix it covers, without these being sorted.
-* The procedure recurses into the stretches that share a sample but differ
-  further out, at the edges of repeated passages.  Their own suffixes are
-  sorted and compared in the same way.
+document with a smaller id.  Such strings are found by comparing fingerprints,
+64-bit hashes, without a suffix order or common prefixes:
+
+* Only samples are carried.  The sample of a position is the start of the
+  smallest ``sample``-byte string (by hash) among those that begin in its next
+  ``width - sample + 1`` places, so equal strings have equal samples and only
+  about one position in fifteen is carried.  Each carries a hash of its first
+  bytes and a hash of the whole stretch of text that depends on it.
+* Spark's external sort brings equal samples together, and one pass compares
+  neighbours: a stretch that is equal as a whole settles every string in it.
+* Stretches that share a sample but differ further out, at the edges of repeated
+  passages, are settled by sorting the hashes of their ``width``-byte strings.
 
 Memory is bounded by an Arrow batch however often a passage repeats.
 """
