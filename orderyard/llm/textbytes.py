@@ -101,16 +101,12 @@ class RangeHash:
         return mix((self.sums[width:] - self.sums[:n]) * self.inverse[:n])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE
-                ) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of a run of texts, with ASCII capitals made small.
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a run of texts start and end.
 
-    Words are the runs of bytes between ``gaps``, which is white space unless
-    another table of bytes is given.  Returns the hashes in text order and,
-    for each text, where its words begin (one more at the end).
+    Words are the runs of bytes between ``gaps`` and never span two texts.
     """
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = ~gaps[data]
     edges = offsets[:-1][np.diff(offsets) > 0]
     first, last = inside.copy(), inside.copy()
@@ -119,7 +115,20 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE
     last[:-1] &= ~inside[1:]
     edges = edges[edges > 0] - 1
     last[edges] = inside[edges]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of a run of texts, with ASCII capitals made small.
+
+    Words are the runs of bytes between ``gaps``, which is white space unless
+    another table of bytes is given.  Returns the hashes in text order and,
+    for each text, where its words begin (one more at the end).
+    """
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends = word_spans(data, offsets, gaps)
     return (RangeHash(LOWER[data]).of(starts, ends),
             np.searchsorted(starts, offsets))
 
