@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before kept, as written Parquet:
 toxic documents go, one document of each group of near copies stays, documents
 that contain benchmark items go, personal data is masked, and what is left is
-encoded.
+encoded.  A null text is kept like an empty one, and so are all columns; repeated
+rows are near copies of each other, of which one stays.
 """
 
 from __future__ import annotations
@@ -18,10 +19,15 @@ from orderyard.session import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a classifier fitted on the labels calls toxic."""
-    labels = read_table(spark, sf_dir, "labels")
-    model = toxicity.fit(toxicity.training_texts(docs, labels))
-    return toxicity.score(docs, *model).filter("score < 0.5").drop("score")
+    """Drop documents that a classifier fitted on the labels calls toxic.
+
+    Without labels nothing is called toxic.
+    """
+    model = toxicity.fit(toxicity.sample(docs, read_table(spark, sf_dir, "labels")))
+    name = "toxicity"
+    while name in docs.columns:
+        name += "_"
+    return toxicity.score(docs, *model, name).filter(F.col(name) < 0.5).drop(name)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

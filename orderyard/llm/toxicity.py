@@ -2,10 +2,10 @@
 
 A text is the set of its n-grams, lower-cased and hashed to a fixed number of
 features.  Labelled texts give every feature a naive Bayes log-count ratio: how
-much more often toxic texts have it than others.  The features that set the
-classes apart most are scaled by these ratios, and a logistic regression is
-fitted on the scaled features.  Scoring a text adds up the weights of the
-features it has, wherever they are in it.
+much more often toxic texts have it than others.  Every feature that sets the
+classes apart by more than chance is scaled by its ratio, and a logistic
+regression is fitted on these features.  Scoring a text adds up the weights of
+the features it has, wherever they are in it.
 """
 
 from __future__ import annotations
@@ -26,155 +26,173 @@ SIZES = (4, 5, 6)
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
 
-# Bounds of the fit: labelled texts it uses, and features it keeps.
+# The most labelled texts that the model is fitted on.
 FIT_ROWS = 10_000
-KEPT_FEATURES = 2_000
+
+# Standard errors by which the shares of both classes must differ in a feature.
+# Chance alone does that for about 60 of a million features.
+APART = 4
 
 # Strength of the pull of the weights to zero, and steps of the fit.
 DECAY = 1e-2
 STEPS = 400
 
+# Bytes of text whose n-grams are held in memory at a time.
+PIECE_BYTES = 256 << 10
+
+
+class Features:
+    """Finds the distinct features of one text after another."""
+
+    def __init__(self):
+        self.place = np.zeros(FEATURES, np.int32)
 
-def ngrams(data: np.ndarray, offsets: np.ndarray
-           ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text and feature of every n-gram of a run of texts, one size at a time."""
-    texts = [data[a:b].tobytes().decode("utf-8", "replace").lower()
-             for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-    ends = np.cumsum([len(text) for text in texts])
-    points = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
-    owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-    sums = RangeHash(points)
-    for size in SIZES:
-        hashed = sums.sliding(size)
-        inside = owner[:len(hashed)] == owner[size - 1:]
-        feature = (hashed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-        yield owner[:len(hashed)][inside], feature[inside]
-
-
-def present(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None = None
-            ) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, feature) pairs, of the ``wanted`` features if given."""
-    found = []
-    for text, feature in ngrams(data, offsets):
-        if wanted is not None:
-            keep = wanted[feature]
-            text, feature = text[keep], feature[keep]
-        found.append(np.unique(text * FEATURES + feature))
-    pairs = np.unique(np.concatenate(found))
-    return pairs >> FEATURE_BITS, pairs & (FEATURES - 1)
+    def of(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The features of each text of a run, in no order."""
+        texts = [data[a:b].tobytes().decode("utf-8", "replace").lower()
+                 for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        points = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
+        sums = RangeHash(points)
+        hashed = [(sums.sliding(size) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+                  for size in SIZES]
+        begin = 0
+        for text in texts:
+            end = begin + len(text)
+            found = np.concatenate([h[begin:max(end - size + 1, begin)]
+                                    for h, size in zip(hashed, SIZES, strict=True)])
+            # The last of equal features finds its own number.
+            numbers = np.arange(len(found), dtype=np.int32)
+            self.place[found] = numbers
+            yield found[self.place[found] == numbers]
+            begin = end
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of either label that have each feature."""
-    counts = np.zeros((2, FEATURES), np.int64)
+    features, counts = Features(), np.zeros((2, FEATURES), np.int32)
     for batch in batches:
         label = batch.column("label").to_numpy()
-        for low, _, data, offsets in chunks(batch.column("text")):
-            text, feature = present(data, offsets)
-            np.add.at(counts, (label[low + text], feature), 1)
-    seen = np.flatnonzero(counts.sum(axis=0))
+        for low, high, data, offsets in chunks(batch.column("text"), PIECE_BYTES):
+            for i, own in zip(label[low:high], features.of(data, offsets), strict=True):
+                counts[i, own] += 1
+    seen = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays(
-        [pa.array(seen), *(pa.array(c[seen]) for c in counts)],
+        [pa.array(seen, pa.int64()), *(pa.array(c[seen], pa.int64()) for c in counts)],
         names=["feature", "clean", "toxic"])
 
 
-def _rows(wanted: np.ndarray):
-    """The wanted features that each labelled text has."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _labelled(used: np.ndarray):
+    """The used features of every labelled text, by their place among these."""
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, place = Features(), np.full(FEATURES, -1, np.int32)
+        place[used] = np.arange(len(used))
         for batch in batches:
-            for low, high, data, offsets in chunks(batch.column("text")):
-                text, feature = present(data, offsets, wanted)
-                begins = np.searchsorted(text, np.arange(high - low + 1))
+            for low, high, data, offsets in chunks(batch.column("text"), PIECE_BYTES):
+                found = [place[own] for own in features.of(data, offsets)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("label").slice(low, high - low),
-                    pa.ListArray.from_arrays(pa.array(begins, pa.int32()),
-                                             pa.array(feature, pa.int32()))],
+                    pa.array([own[own >= 0].tobytes() for own in found], pa.binary())],
                     names=["label", "features"])
-    return rows
+    return labelled
+
+
+class Rows:
+    """Texts as lists of features that all have the value of their feature."""
+
+    def __init__(self, features: list[np.ndarray], size: int):
+        self.features, self.size = np.concatenate(features), size
+        self.text = np.repeat(np.arange(len(features)), [len(own) for own in features])
+        self.count = len(features)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights of each text's features."""
+        return np.bincount(self.text, weights[self.features], self.count)
+
+    def back(self, values: np.ndarray) -> np.ndarray:
+        """For each feature the sum of the values of the texts that have it."""
+        return np.bincount(self.features, values[self.text], self.size)
+
+
+def logistic_fit(rows: Rows, scale: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression, by accelerated descent.
+
+    Every feature counts with its scale.
+    """
+    def forward(w: np.ndarray) -> np.ndarray:
+        return rows.times(w[:-1] * scale) + w[-1]
 
+    def backward(values: np.ndarray) -> np.ndarray:
+        return np.append(rows.back(values) * scale, values.sum())
 
-def logistic_fit(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression, by accelerated descent."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    probe = np.ones(x.shape[1], x.dtype)
+    probe = np.append(np.abs(scale), 1.0)
     for _ in range(20):  # the largest curvature sets the step
-        probe = x.T @ (x @ probe)
+        probe = backward(forward(probe))
         top = np.linalg.norm(probe)
         probe /= top
-    step = 1 / (top / 4 / len(x) + DECAY)
-    decay = np.full(x.shape[1], DECAY, x.dtype)
-    decay[-1] = 0
-    weights = ahead = np.zeros(x.shape[1], x.dtype)
+    step = 1 / (top / 4 / len(y) + DECAY)
+    decay = np.append(np.full(len(scale), DECAY), 0)
+    weights = ahead = np.zeros(len(scale) + 1)
     for k in range(STEPS):
-        error = 1 / (1 + np.exp(-(x @ ahead))) - y
-        new = ahead - step * (x.T @ error / len(x) + decay * ahead)
+        error = 1 / (1 + np.exp(-forward(ahead).clip(-700, 700))) - y
+        new = ahead - step * (backward(error) / len(y) + decay * ahead)
         ahead = new + k / (k + 3) * (new - weights)
         weights = new
     return weights[:-1], float(weights[-1])
 
 
-def fit(labelled: DataFrame, rows: int = FIT_ROWS, features: int = KEPT_FEATURES
-        ) -> tuple[np.ndarray, float]:
+def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """Weights of all features, and the intercept, from (text, label 0 or 1).
 
-    At most ``rows`` labelled texts are used, chosen by a hash of the text;
-    rows without text or label are passed over.  Without any labelled text
-    every weight is 0.  With one class alone its label is always predicted.
+    What the model uses of every row meets on the driver: ``sample`` bounds
+    the rows.  Rows without text or label are passed over.  Without labelled texts
+    of both classes every weight is 0, and the only label there is is always
+    predicted; without any label no text is called toxic.
     """
-    sample = stash(labelled.filter("text is not null and label in (0, 1)")
-                   .select("text", F.col("label").cast("int").alias("label"))
-                   .orderBy(F.xxhash64("text"), "label").limit(rows)
-                   .repartition(16), "labelled")
-    total = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    labelled = stash(labelled.filter("text is not null and label in (0, 1)")
+                     .select("text", F.col("label").cast("int").alias("label"))
+                     .repartition(16), "labelled")
+    total = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
     clean, toxic = total.get(0, 0), total.get(1, 0)
-    weights = np.zeros(FEATURES, np.float32)
-    if not clean or not toxic:
-        return weights, float(np.log((toxic + 0.5) / (clean + 0.5)))
-    counted = (sample.mapInArrow(_count, "feature bigint, clean bigint, toxic bigint")
-               .groupBy("feature").agg(F.sum("clean").alias("clean"),
-                                       F.sum("toxic").alias("toxic")))
-    share = (F.col("clean") + F.col("toxic") + 1) / (clean + toxic + 2)
-    apart = (F.abs(F.col("toxic") / toxic - F.col("clean") / clean)
-             / F.sqrt(share * (1 - share)))
-    kept = (counted.orderBy(F.desc(apart), "feature").limit(features).toPandas()
-            .sort_values("feature"))
-    ratios = np.log((kept["toxic"] + 1) / (toxic + 2)
-                    / ((kept["clean"] + 1) / (clean + 2))).to_numpy(np.float32)
-    place = np.full(FEATURES, -1)
-    place[kept["feature"]] = np.arange(len(kept))
-    texts = sample.mapInArrow(_rows(place >= 0), "label int, features array<int>").collect()
-    x = np.zeros((len(texts), len(kept)), np.float32)
-    for i, row in enumerate(texts):
-        x[i, place[row.features]] = ratios[place[row.features]]
-    fitted, intercept = logistic_fit(x, np.array([r.label for r in texts], np.float32))
-    weights[kept["feature"]] = fitted * ratios
+    if not toxic or not clean:
+        return np.zeros(FEATURES), float(np.log((toxic + 0.5) / (clean + 1)))
+    share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
+    apart = F.abs(F.col("toxic") / toxic - F.col("clean") / clean)
+    chance = F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    used = (labelled.mapInArrow(_count, "feature bigint, clean bigint, toxic bigint")
+            .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+            .filter(apart > APART * chance).toPandas().sort_values("feature"))
+    ratios = np.log((used["toxic"] + 1) / (toxic + 2)
+                    / ((used["clean"] + 1) / (clean + 2))).to_numpy()
+    used = used["feature"].to_numpy()
+    rows = labelled.mapInArrow(_labelled(used), "label int, features binary").collect()
+    texts = Rows([np.frombuffer(row.features, np.int32) for row in rows], len(used))
+    fitted, intercept = logistic_fit(texts, ratios, np.array([row.label for row in rows], float))
+    weights = np.zeros(FEATURES)
+    weights[used] = fitted * ratios
     return weights, intercept
 
 
-def score(docs: DataFrame, weights: np.ndarray, intercept: float) -> DataFrame:
-    """Add the score of every text, between 0 and 1, as column ``score``.
+def score(docs: DataFrame, weights: np.ndarray, intercept: float, name: str = "score"
+          ) -> DataFrame:
+    """Add the score of every text, between 0 and 1, as column ``name``.
 
     A null or empty text has no features and gets the score of the intercept.
     A column of that name in the input is replaced.
     """
-    used = np.flatnonzero(weights)
-    values = weights[used]
+    docs = docs.drop(name)
+    schema = StructType([*docs.schema, StructField(name, DoubleType())])
+    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(FEATURES, np.float64)
-        table[used] = values
-        wanted = table != 0
+        features, table = Features(), shared.value
         for batch in batches:
-            for low, high, data, offsets in chunks(batch.column("text")):
-                text, feature = present(data, offsets, wanted)
-                total = intercept + np.bincount(text, table[feature], high - low)
-                part = batch.slice(low, high - low)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(1 / (1 + np.exp(-total.clip(-700, 700))))],
-                    names=[*part.schema.names, "score"])
-    docs = docs.drop("score")
-    return docs.mapInArrow(scored, StructType([*docs.schema, StructField("score",
-                                                                         DoubleType())]))
+            total = [intercept + float(table[own].sum(dtype=np.float64))
+                     for _, _, data, offsets in chunks(batch.column("text"), PIECE_BYTES)
+                     for own in features.of(data, offsets)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(total, -700, 700))))],
+                names=schema.names)
+    return docs.mapInArrow(scored, schema)
 
 
 def held_out() -> Column:
@@ -182,8 +200,7 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS
-                   ) -> DataFrame:
+def sample(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
     """Texts and toxicity labels of documents that may be learnt from.
 
     At most ``rows`` are chosen, by a hash of the text, and copies of a text
@@ -207,7 +224,7 @@ def training_texts(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, from a model fitted on the labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = fit(training_texts(docs, read_table(spark, data_dir, "labels")))
+    model = fit(sample(docs, read_table(spark, data_dir, "labels")))
     return score(docs, *model).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -248,7 +248,8 @@ def test_toxicity_separates_held_out_texts(spark):
     assert sum((r.score >= 0.5) == (r.label == 1) for r in got) >= 0.95 * len(got)
     odd = spark.createDataFrame([(1, None, "a"), (None, "", "b")], DOCS)
     assert all(0 <= r.score <= 1 for r in toxicity.score(odd, *model).collect())
-    assert toxicity.fit(frame.limit(0))[1] == 0
+    untrained = toxicity.score(odd, *toxicity.fit(frame.limit(0))).collect()
+    assert all(r.score < 0.5 for r in untrained)
 
 
 def test_leaks_are_found_whatever_case_and_punctuation(spark):
