@@ -40,11 +40,11 @@ from orderyard.session import read_table
 
 BANDS = 32
 BAND_SAMPLES = 5
-SKETCH_SAMPLES = 1024
-SKETCH_BITS = 2048
+SKETCH_SAMPLES = 4096
+SKETCH_BITS = 8192
 
 # How far a sketch may put a pair below its similarity: over 4 deviations.
-SKETCH_SLACK = 0.08
+SKETCH_SLACK = 0.04
 
 # Pivot rounds before the remaining pairs are examined one by one.
 PIVOT_ROUNDS = 3
