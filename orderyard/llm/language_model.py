@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from orderyard.llm.stash import stash
+from orderyard.llm.stash import rows_at_once, stash
 from orderyard.llm.textbytes import BASE, chunks, mix, word_hashes
 from orderyard.session import read_table
 
@@ -37,7 +37,7 @@ DISCOUNTED = 5
 
 # Tokens of a block of texts, and tokens whose n-grams one task counts at a time.
 BLOCK_TOKENS = 300_000
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 1_000_000
 
 END_HASH = np.uint64(0x452821E638D01377)
 BEGIN_HASH = np.uint64(0xBE5466CF34E90C6C)
@@ -186,15 +186,20 @@ def _answer(asked: pa.Table) -> pa.Table:
     blocks = asked.column("block")
     keys = [_joined(k.as_py(), np.uint64) for k in asked.column("keys")]
     ends = np.cumsum([0, *map(len, keys)])
-    types, first, where = np.unique(np.concatenate(keys), return_index=True,
-                                    return_inverse=True)
+    keys = np.concatenate(keys)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    is_pair = (keys[first] & ONE).astype(bool)
     del keys
     counts = np.concatenate([_joined(c.as_py(), np.uint32) for c in asked.column("counts")])
-    n = np.bincount(where, counts >> 1, len(types)).astype(np.int64)
-    is_pair = (types & ONE).astype(bool)
-    marked = ~is_pair & (np.bincount(where, counts & 1, len(types)) > 0)
-    answers = (n * 2 + marked)[where]
-    answers[first[is_pair]] += 1
+    counts = counts[order]
+    n = np.add.reduceat(counts >> 1, first, dtype=np.int64)
+    marked = ~is_pair & (np.add.reduceat(counts & 1, first) > 0)
+    del counts
+    answers = np.empty(len(order), np.int64)
+    answers[order] = np.repeat(n * 2 + marked, np.diff(np.append(first, len(order))))
+    answers[order[first[is_pair]]] += 1
     rest = [None] * (len(blocks) - 1)
     by_count = np.bincount(np.minimum(n[is_pair], DISCOUNTED + 2), minlength=DISCOUNTED + 3)
     return pa.table({
@@ -291,8 +296,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                                       " size bigint, learnt bigint"), "blocks")
     every, tokens = (int(x or 0) for x in blocks.agg(F.sum("size"), F.sum("learnt")).first())
     buckets = 8 + math.ceil(every / BUCKET_TOKENS)
-    answers = stash(blocks.drop("doc_ids").mapInArrow(_ask(buckets), ASKED)
-                    .groupBy("bucket").applyInArrow(_answer, ANSWERS), "counts")
+    with rows_at_once(docs.sparkSession, 2):
+        answers = stash(blocks.drop("doc_ids").mapInArrow(_ask(buckets), ASKED)
+                        .groupBy("bucket").applyInArrow(_answer, ANSWERS), "counts")
     sums = answers.agg(F.sum("types"), *[F.sum(F.col("by_count")[r])
                                          for r in range(DISCOUNTED + 1)]).first()
     types, *by_count = (int(x or 0) for x in sums)
@@ -301,11 +307,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     parts = (f"text bigint, doc_id {kind}, n_tokens bigint, n_known bigint, base_score double,"
              " score double, context bigint, kept double, covered double, texts array<bigint>")
     schema = to_arrow_schema(docs.sparkSession.createDataFrame([], parts).schema)
-    parts = stash(
-        blocks.join(answers.groupBy("block").agg(
-            F.collect_list(F.struct("bucket", "counts")).alias("answers")), "block")
-        .mapInArrow(_score(buckets, tokens + types + 1, discounts(by_count), schema), parts),
-        "scores")
+    with rows_at_once(docs.sparkSession, 2):
+        parts = stash(
+            blocks.join(answers.groupBy("block").agg(
+                F.collect_list(F.struct("bucket", "counts")).alias("answers")), "block")
+            .mapInArrow(_score(buckets, tokens + types + 1, discounts(by_count), schema), parts),
+            "scores")
     weights = parts.filter("kept is not null").groupBy("context").agg(
         F.log10((1 - F.sum("kept")) / (1 - F.sum("covered"))).alias("weight"))
     backed_off = (parts.filter("texts is not null").select("context", "texts")

@@ -8,7 +8,10 @@ Whoever owns that folder decides how long the tables stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderyard.session import new_folder
@@ -21,6 +24,18 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def rows_at_once(spark: SparkSession, count: int) -> Iterator[None]:
+    """Within this, hand Python tasks few rows at a time: for rows of megabytes."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def lookup(df: DataFrame, rows_limit: int) -> DataFrame:
     """``df`` marked for sending to every task if it has few enough rows.
 
