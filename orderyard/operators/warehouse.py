@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderyard.session import new_folder
+
 
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str],
                       fmt: str = "parquet", mode: str = "overwrite",
@@ -39,6 +41,14 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str],
     return path
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written to a new shared folder and read back, so that later steps
+    start from the files and not from the plan that made them."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_concurrently(jobs: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions as concurrent jobs and wait for all.
 

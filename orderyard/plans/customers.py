@@ -9,7 +9,7 @@ latest line per id, in landing order, and is merged idempotently.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderyard.functions.parsing import parsed_customers
@@ -212,6 +212,52 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str,
         .select(*CUSTOMER_COLUMNS)
 
 
+HISTORY_SCHEMA = ("id int, version int, name string, city string, state string,"
+                  " country string, credit double, from_file string,"
+                  " from_line int, to_file string, to_line int")
+
+
+def merge_history(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """Merge customer lines into the history of all customer versions.
+
+    A line that changes a customer's values starts a version and closes the one
+    before at its landing place.  Customers without new lines stay as they are.
+    Lines that were merged before change nothing, so a run may be repeated, and
+    runs that follow each other in landing order give what one run would.
+    """
+    changes = parsed_customers(lines, keep=["file_name", "line_no"]).select(
+        "id", "name", "city", "country", "credit",
+        F.col("file_name").alias("from_file"), F.col("line_no").alias("from_line"))
+    untouched = None
+    if stored is not None:
+        touched = changes.select("id").distinct()
+        untouched = stored.join(touched, "id", "left_anti")
+        changes = changes.unionByName(
+            stored.join(touched, "id", "left_semi").select(*changes.columns))
+    order = Window.partitionBy("id").orderBy("from_file", "from_line")
+    values = F.struct("name", "city", "country", "credit")
+    started = changes.withColumn("_before", F.lag(values).over(order)) \
+        .where(~F.col("_before").eqNullSafe(values))
+    history = started.select(
+        "id", F.row_number().over(order).alias("version"), "name", "city",
+        state_of(F.col("city")).alias("state"), "country", "credit",
+        "from_file", "from_line", F.lead("from_file").over(order).alias("to_file"),
+        F.lead("from_line").over(order).alias("to_line"))
+    return history if untouched is None else history.unionByName(untouched)
+
+
+def customer_dimension_history(spark: SparkSession, data_dir: str,
+                               current: str | None = None) -> DataFrame:
+    """Every version of every customer after merging all landed lines into the
+    history stored at ``current``, or into an empty one."""
+    configure(spark)
+    stored = None if current is None else \
+        spark.read.schema(HISTORY_SCHEMA).parquet(current)
+    out = new_folder(spark, "customer_history")
+    merge_history(stored, customer_lines(spark, data_dir)).write.parquet(out)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(out)
+
+
 def sales_by_state(dimension: DataFrame, txns: DataFrame) -> DataFrame:
     """Revenue, customers and transactions per customer state.
 
@@ -295,6 +341,19 @@ ranked AS (
 SELECT id, name, city, {_STATE_CASE} AS state, country, credit
 FROM ranked WHERE rn = 1"""
 
+CUSTOMER_HISTORY_SQL = PARSED_CUSTOMERS_SQL + f""",
+compared AS (
+  SELECT *, row(name, city, country, credit) AS own,
+         lag(row(name, city, country, credit)) OVER w AS before
+  FROM parsed WHERE n = 5 AND id IS NOT NULL AND credit IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY file_name, line_no))
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, name, city,
+       {_STATE_CASE} AS state, country, credit, file_name AS from_file,
+       line_no AS from_line, lead(file_name) OVER w AS to_file,
+       lead(line_no) OVER w AS to_line
+FROM compared WHERE before IS DISTINCT FROM own
+WINDOW w AS (PARTITION BY id ORDER BY file_name, line_no)"""
+
 CUSTOMER_SALES_BY_STATE_SQL = PARSED_CUSTOMERS_SQL + f""",
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id

@@ -39,6 +39,8 @@ CASES = [
     (customers.customer_count_by_state, customers.CUSTOMER_COUNT_BY_STATE_SQL),
     (customers.customer_names_by_state, customers.CUSTOMER_NAMES_BY_STATE_SQL),
     (customers.customer_dimension_upsert, customers.CUSTOMER_DIMENSION_SQL),
+    (customers.customer_dimension_history, customers.CUSTOMER_HISTORY_SQL),
+    (cells.cells_scan_range, cells.CELLS_SCAN_RANGE_SQL),
     (customers.customer_sales_by_state, customers.CUSTOMER_SALES_BY_STATE_SQL),
     (transactions.txn_count_by_date, transactions.TXN_COUNT_BY_DATE_SQL),
     (transactions.txn_sales_by_customer,
