@@ -213,7 +213,7 @@ class ItemIndex:
                     seen[size] = shingle_hashes(own, np.array([0, len(own)]), size)[0]
             shares = [float(np.isin(part, seen[size]).mean()) if len(part) else 1.0
                       for size, part in self.shingles[item]]
-            if shares[0] >= least:
+            if shares[0] >= least and min(shares[1:]) >= least / 2:
                 out.append((text, self.ids[item], *shares))
         return out
 
@@ -248,8 +248,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
     """Which documents (doc_id, text) contain which items (item_id, question, answer).
 
     One row for each document and item of which at least the share ``least`` of
-    the five-word sequences occurs in the document; case and punctuation don't
-    count.  Null or empty texts contain nothing, and items without words or id
+    the five-word sequences occurs in the document, and at least half that share
+    of both the question's and the answer's; case and punctuation don't count.  Null or empty texts contain nothing, and items without words or id
     are in nothing.  Repeated documents are reported each time.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")

@@ -252,6 +252,17 @@ def test_toxicity_separates_held_out_texts(spark):
     assert all(r.score < 0.5 for r in untrained)
 
 
+def test_question_without_its_answer_is_no_leak(spark):
+    question = " ".join(f"lomi{i} tarn{i}" for i in range(20))
+    items = spark.createDataFrame([(1, question, "the grey quay of Orrin")],
+                                  "item_id bigint, question string, answer string")
+    docs = spark.createDataFrame(
+        [(1, f"{question} and more", None), (2, f"{question}? The grey quay of Orrin.", None)],
+        DOCS)
+    assert [r.doc_id for r in benchmark_leaks.find_leaks(docs, items).collect()] == [2]
+    assert [r.doc_id for r in benchmark_leaks.drop_leaks(docs, items).collect()] == [1]
+
+
 def test_leaks_are_found_whatever_case_and_punctuation(spark):
     question = "Which quay did the lomi boats of Tarn leave before the vesu frost came"
     items = spark.createDataFrame(
