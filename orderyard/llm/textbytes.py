@@ -29,7 +29,7 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 # Bytes of text worked on at a time; one longer text is taken whole.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES
