@@ -67,21 +67,21 @@ def test_quarantine_reasons(spark):
 
 
 def test_daily_report_keeps_unknown_products_and_counts_repeats(spark):
-    # Made-up log: products 31 and 32 are known, 33 is not; one line twice.
+    # Made-up log of two days: products 31 and 32 are known, 33 is not; one line
+    # of the first day is delivered again in its last hour.
     line32 = GOOD.replace("|31|902|7|4.20|29.40", "|32|77|9|11.35|102.15")
     line33 = GOOD.replace("|31|902|", "|33|902|")
-    rows = [(20240420, 2, "f1", 1, GOOD), (20240420, 2, "f1", 2, line32),
-            (20240420, 3, "f2", 1, line32), (20240420, 3, "f2", 2, line33)]
+    rows = [(20240611, 17, "f1", 1, GOOD), (20240611, 17, "f1", 2, line32),
+            (20240611, 23, "f2", 1, line32), (20240612, 5, "f3", 1, line33)]
     products = [(31, "Copper kettle", Decimal("4.20"), "Kitchen", None),
                 (32, "Garden twine", Decimal("11.35"), "Garden", None)]
     folder = write_tables(spark, {"order_log": (rows, ORDER_LOG_SCHEMA),
                                   "products": (products, PRODUCTS_SCHEMA)})
     out = orders.daily_product_sales(spark, folder).collect()
-    got = [(r.productid, r.cnt, r.qty, str(r.amt), r.productname) for r in out]
-    # Quantity descending; products 31 and 33 tie, and their order is open.
-    assert got[0] == (32, 2, 18, "204.30000", "Garden twine")
-    assert set(got[1:]) == {(31, 1, 7, "29.40000", "Copper kettle"),
-                            (33, 1, 7, "29.40000", None)}
+    assert [(r.dt, r.productid, r.cnt, r.qty, str(r.amt), r.productname) for r in out] == [
+        (20240611, 32, 2, 18, "204.30000", "Garden twine"),
+        (20240611, 31, 1, 7, "29.40000", "Copper kettle"),
+        (20240612, 33, 1, 7, "29.40000", None)]
 
 
 def test_reload_of_a_partition_changes_nothing(spark, tmp_path):

@@ -13,56 +13,58 @@ from tests.tables import (CUSTOMER_LINES_SCHEMA, DEPARTMENTS_SCHEMA,
                           EMPLOYEES_SCHEMA, TWEETS_SCHEMA, write_tables)
 
 
-def employee_tables(spark):
-    emp = [(101, "Wanda", 810.25, None, None, None, 3, "7-30-1969"),
-           (102, "Piotr", 1320.5, None, None, None, 5, "11-25-1992"),
-           (102, "Piotr", 1320.5, None, None, None, 5, "11-25-1992"),
-           (103, "Ines", 2250.0, None, None, None, 5, "6-1-1988"),
-           (104, "Kofi", 990.75, None, None, None, 8, "0-17-1971"),
-           (105, "Maud", 1475.0, None, None, None, 8, "unknown"),
-           (106, "Teun", 640.5, None, None, None, 9, "4-31-1999")]
-    dept = [(3, "Harbour"), (5, "Workshop"), (7, "Archive"), (8, "IT desk")]
-    return write_tables(spark, {"employees": (emp, EMPLOYEES_SCHEMA),
-                                "departments": (dept, DEPARTMENTS_SCHEMA)})
+def employee_tables(spark, rows, departments=()):
+    """Made-up employees from (id, name, salary, dept_id, bday)."""
+    emp = [(i, name, salary, None, None, None, dept, bday)
+           for i, name, salary, dept, bday in rows]
+    return write_tables(spark, {
+        "employees": (emp, EMPLOYEES_SCHEMA),
+        "departments": (list(departments), DEPARTMENTS_SCHEMA)})
 
 
 def test_employee_department_joins(spark):
-    folder = employee_tables(spark)
-    assert employees.emp_dept_inner_join(spark, folder).count() == 6
-    left = employees.emp_dept_left_join(spark, folder).collect()
-    assert len(left) == 7
-    assert [r.dept_name for r in left if r.name == "Teun"] == [None]
-    right = employees.emp_dept_right_join(spark, folder).collect()
-    assert len(right) == 7
-    assert [(r.id, r.name) for r in right if r.dept_name == "Archive"] == [
-        (None, None)]
+    # Two unknown departments with one employee each, a crowded one, a small one
+    # and two empty ones.
+    staff = {60: ["Bo"], 61: ["Gus"], 21: ["Cy", "Di", "Ed"], 22: ["Fay"]}
+    names = {20: "Lighthouse", 21: "Crew IT", 22: "Boats", 23: "Ropes"}
+    folder = employee_tables(
+        spark, [(i, name, 1.0, dept, "") for i, (dept, name) in enumerate(
+            (d, n) for d, people in staff.items() for n in people)], names.items())
+    known = {(n, names.get(d)) for d, people in staff.items() for n in people}
+    both = {pair for pair in known if pair[1]}
+
+    def pairs(job):
+        return sorted(((r.name, r.dept_name) for r in job(spark, folder).collect()), key=str)
+    assert pairs(employees.emp_dept_inner_join) == sorted(both, key=str)
+    assert pairs(employees.emp_dept_left_join) == sorted(known, key=str)
+    assert pairs(employees.emp_dept_right_join) == sorted(
+        both | {(None, "Lighthouse"), (None, "Ropes")}, key=str)
     groups = {r.dept_id: (r.employees, r.departments)
               for r in employees.emp_dept_cogroup(spark, folder).collect()}
-    assert set(groups) == {3, 5, 7, 8, 9}
-    assert groups[7] == ([], ["Archive"])
-    assert groups[9] == (["Teun"], [])
-    assert groups[5] == (["Ines", "Piotr", "Piotr"], ["Workshop"])
-    assert [r.name for r in employees.emp_without_dept(spark, folder)
-            .collect()] == ["Teun"]
-    assert sorted(r.name for r in employees.emp_dept_name_contains(
-        spark, folder).collect()) == ["Kofi", "Maud"]
+    assert groups == {d: (staff.get(d, []), [names[d]] if d in names else [])
+                      for d in {*staff, *names}}
+    assert {r.name for r in employees.emp_without_dept(spark, folder)
+            .collect()} == {"Bo", "Gus"}
+    assert {r.name for r in employees.emp_dept_name_contains(
+        spark, folder).collect()} == {"Cy", "Di", "Ed"}
 
 
 def test_salary_sum_counts_repeated_records(spark):
-    folder = employee_tables(spark)
-    sums = {r.id: r.salary
-            for r in employees.emp_salary_by_id(spark, folder).collect()}
-    assert sums[102] == 2641.0
-    assert sums[101] == 810.25
+    folder = employee_tables(spark, [
+        (5, "Nia", 1.5, 1, ""), (5, "Nia", 1.5, 1, ""), (5, "Nia", 1.5, 1, ""),
+        (5, "Nia", 2.25, 2, ""), (6, "Oz", 4.0, None, "")])
+    assert {r.id: r.salary for r in employees.emp_salary_by_id(
+        spark, folder).collect()} == {5: 6.75, 6: 4.0}
 
 
 def test_zodiac_signs_and_unreadable_birthdays(spark):
-    folder = employee_tables(spark)
+    days = {"3-21-1980": "Aries", "2-29-2000": "Pisces", "2-29-2001": None,
+            "13-1-1990": None, "soon": None, "": None}
+    folder = employee_tables(spark, [
+        (i, "Uma", 1.0, 1, day) for i, day in enumerate(days)])
     signs = {r.id: r.sign
              for r in employees.emp_zodiac(spark, folder).collect()}
-    assert signs == {101: "Leo", 102: "Sagittarius", 103: "Gemini", 104: None,
-                     105: None, 106: None}
-    spark.sql("SELECT 1").collect()
+    assert signs == dict(enumerate(days.values()))
     edge = spark.createDataFrame(
         [("12-22-2000",), ("1-19-2000",), ("1-20-2000",), ("12-21-2000",),
          ("02-19-1999",), ("",), (None,)], "bday string")
