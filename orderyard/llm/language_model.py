@@ -47,6 +47,9 @@ ONE, HALF = np.uint64(1), np.uint64(32)
 # block's number that tell it from others of its partition.
 TEXT_BITS, BLOCK_BITS = 22, 21
 
+# Small numbers by the million: this codec takes fewer than eight bits for each.
+CODEC = "zstd"
+
 ASKED = "block bigint, bucket int, keys binary, counts binary"
 
 # The first answer of each bucket also has its number of distinct training words
@@ -293,12 +296,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                                F.coalesce(training, F.lit(False)).alias("training"))
                    .mapInArrow(_pack, f"block bigint, doc_ids array<{kind}>, training binary,"
                                       " lengths binary, words binary, tokens binary,"
-                                      " size bigint, learnt bigint"), "blocks")
+                                      " size bigint, learnt bigint"), "blocks", CODEC)
     every, tokens = (int(x or 0) for x in blocks.agg(F.sum("size"), F.sum("learnt")).first())
     buckets = 8 + math.ceil(every / BUCKET_TOKENS)
     with rows_at_once(docs.sparkSession, 2):
         answers = stash(blocks.drop("doc_ids").mapInArrow(_ask(buckets), ASKED)
-                        .groupBy("bucket").applyInArrow(_answer, ANSWERS), "counts")
+                        .groupBy("bucket").applyInArrow(_answer, ANSWERS), "counts", CODEC)
     sums = answers.agg(F.sum("types"), *[F.sum(F.col("by_count")[r])
                                          for r in range(DISCOUNTED + 1)]).first()
     types, *by_count = (int(x or 0) for x in sums)
