@@ -49,12 +49,17 @@ def parse_tweets(raw: DataFrame, schema: str = TWEET_SCHEMA,
         "json", f"{schema}, {CORRUPT} string",
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
         .alias("t"))
-    # The whole text is parsed again only where some field didn't fit.
+    # Parsers stop at the end of the first object.  As the only element of an
+    # array, the text must be one object to its end.
+    whole = F.try_parse_json(F.concat(F.lit("["), "json", F.lit("]")))
+    alone = whole.isNotNull() & F.try_variant_get(whole, "$[1]", "string").isNull()
     return parsed.withColumn(
         "readable", F.coalesce(
             F.col("json").rlike(r"(?s)^\s*\{.*\}\s*$")
-            & (F.col(f"t.{CORRUPT}").isNull()
-               | F.try_parse_json("json").isNotNull()), F.lit(False)))
+            & F.when(alone, True)
+            # Neither parse takes an object that names a key twice.
+            .when(F.try_parse_json("json").isNotNull(), False)
+            .otherwise(F.col(f"t.{CORRUPT}").isNull()), F.lit(False)))
 
 
 def readable_tweets(raw: DataFrame, schema: str = TWEET_SCHEMA,

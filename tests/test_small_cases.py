@@ -300,3 +300,20 @@ def test_quantities_are_plain_decimal_text(spark):
     df = spark.createDataFrame([(0.0001,), (2.5,), (3.0,), (2e20,)], "q float")
     got = [r.t for r in df.select(cells.number_text(F.col("q")).alias("t")).collect()]
     assert got == ["0.0001", "2.5", "3", "200000000000000000000"]
+
+
+def test_text_after_a_json_object_is_unreadable(spark):
+    texts = ['{"id":1} {"id":2}', '{"id":3} x}', '{"id":4}}', '{"id":5},{"id":6}',
+             '{"id":7, "text":"a } { b"}', ' {"id":8}\n', '{"id":9, "id":9}']
+    raw = spark.createDataFrame([(text,) for text in texts], "json string")
+    assert [r.t.id for r in tweets.readable_tweets(raw).collect()] == [7, 8, 9]
+
+
+def test_exported_rows_keep_line_breaks_and_backslashes(spark):
+    odd = "x\ny\\n\\\n\t\r\\"
+    log = [(key, "c", "name", 1, seq, "put", value) for seq, (key, value) in
+           enumerate([("a\nb", odd), ("\\N", ""), ("k", "1,2"), (None, "z")])]
+    folder = write_tables(spark, {"cell_puts": (log, LOG_SCHEMA)})
+    rows = {r.row_key: r.line for r in cells.cells_export_rows(spark, folder).collect()}
+    want = {"a\nb": odd, "\\N": "", "k": "1,2", None: "z"}
+    assert rows == want
