@@ -559,7 +559,10 @@ def order_store_cluster_by_customer(spark: SparkSession, data_dir: str,
 # Copies in several formats and their reconciliation
 
 STAGE_TEXT_OPTIONS = {"sep": "|", "quote": "", "lineSep": "\n",
-                      "nullValue": "\\N"}
+                      "ignoreLeadingWhiteSpace": "false",
+                      "ignoreTrailingWhiteSpace": "false",
+                      # Valid rows have no NULL, and no field is the separator.
+                      "nullValue": "|"}
 
 
 def stage_text(rows: DataFrame, stage_dir: str) -> str:

@@ -227,3 +227,13 @@ def test_partition_folder_matches_spark_escaping(spark, tmp_path):
     for v in values:
         folder = wh.partition_folder(root, {"ex": v})
         assert os.path.isdir(folder), folder
+
+
+def test_staged_text_keeps_every_date(spark):
+    # Made-up dates that text formats like to change.
+    dates = ["\\N", "\x01a", '"q', "#5", "a\\", "null"]
+    rows = [(20240611, 1, "f", i, f"{date}|20240611|17|1|2|3|1.00|3.00")
+            for i, date in enumerate(dates)]
+    folder = write_tables(spark, {"order_log": (rows, ORDER_LOG_SCHEMA)})
+    out = orders.order_multi_format_load(spark, folder).collect()
+    assert sorted(r.date for r in out) == sorted(dates)
