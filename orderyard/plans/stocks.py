@@ -188,6 +188,39 @@ def stock_split_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def yearly_growth(prices: DataFrame, divs: DataFrame) -> DataFrame:
+    """What a share held through each year gained, price and dividends together.
+
+    One row per symbol and year with a closing price.  ``growth`` is the last
+    close plus the dividends paid after the first day with a close and up to the
+    last, over the first close: 1.08 is a gain of 8%.  It is NULL where the first
+    close is 0.  Dividends count on days without a price, too.
+
+    Prices are reduced to one row per symbol and year before dividends join.
+    """
+    def year():
+        return F.substring("ymd", 1, 4).cast("int").alias("year")
+    held = prices.where(F.col("price_close").isNotNull()).groupBy("symbol", year()).agg(
+        F.min("ymd").alias("first_day"), F.max("ymd").alias("last_day"),
+        F.min_by("price_close", "ymd").alias("first_close"),
+        F.max_by("price_close", "ymd").alias("last_close"))
+    paid = divs.select("symbol", "ymd", "dividend").distinct().select("*", year()) \
+        .join(held, ["symbol", "year"]) \
+        .where("ymd > first_day AND ymd <= last_day") \
+        .groupBy("symbol", "year").agg(F.sum("dividend").alias("dividends"))
+    total = F.coalesce("dividends", F.lit(0.0))
+    return held.join(paid, ["symbol", "year"], "left").select(
+        "symbol", "year", "first_close", "last_close", total.alias("dividends"),
+        F.try_divide(F.col("last_close") + total, F.col("first_close").cast("double"))
+        .alias("growth"))
+
+
+def stock_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly gain of every share with its dividends."""
+    configure(spark)
+    return yearly_growth(stocks(spark, data_dir), dividends(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the jobs above.
 
@@ -235,3 +268,19 @@ FROM stocks a JOIN stocks b ON a.ymd = b.ymd JOIN stocks c ON a.ymd = c.ymd
 WHERE a.symbol = (SELECT symbol FROM s WHERE k = 0 % (SELECT n FROM n))
   AND b.symbol = (SELECT symbol FROM s WHERE k = 1 % (SELECT n FROM n))
   AND c.symbol = (SELECT symbol FROM s WHERE k = 2 % (SELECT n FROM n))"""
+
+STOCK_YEARLY_GROWTH_SQL = """
+WITH p AS (SELECT DISTINCT symbol, CAST(ymd[1:4] AS INTEGER) AS year, ymd, price_close
+           FROM stocks WHERE price_close IS NOT NULL),
+y AS (SELECT symbol, year, min(ymd) AS first_day, max(ymd) AS last_day,
+             arg_min(price_close, ymd) AS first_close,
+             arg_max(price_close, ymd) AS last_close
+      FROM p GROUP BY symbol, year),
+g AS (SELECT y.*, coalesce((SELECT sum(CAST(dividend AS DOUBLE))
+                            FROM (SELECT DISTINCT * FROM dividends) d
+                            WHERE d.symbol = y.symbol AND d.ymd > first_day
+                              AND d.ymd <= last_day), 0) AS dividends
+      FROM y)
+SELECT symbol, year, first_close, last_close, dividends,
+       (last_close + dividends) / nullif(CAST(first_close AS DOUBLE), 0) AS growth
+FROM g"""

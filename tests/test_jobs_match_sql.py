@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from orderyard.plans import (cells, customers, employees, orders, stocks,
+from orderyard.plans import (cells, customers, employees, loyalty, orders, stocks,
                              text, transactions, tweets)
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
@@ -56,6 +56,8 @@ CASES = [
     (transactions.txn_total_amount, transactions.TXN_TOTAL_AMOUNT_SQL),
     (transactions.txn_latest_per_customer,
      transactions.TXN_LATEST_PER_CUSTOMER_SQL),
+    (loyalty.txn_customer_retention, loyalty.CUSTOMER_RETENTION_SQL),
+    (loyalty.txn_customer_segments, loyalty.CUSTOMER_SEGMENTS_SQL),
     (employees.emp_dept_inner_join, employees.EMP_DEPT_INNER_JOIN_SQL),
     (employees.emp_dept_left_join, employees.EMP_DEPT_LEFT_JOIN_SQL),
     (employees.emp_dept_right_join, employees.EMP_DEPT_RIGHT_JOIN_SQL),
@@ -74,6 +76,7 @@ CASES = [
     (stocks.stock_pair_close, stocks.STOCK_PAIR_CLOSE_SQL),
     (stocks.stock_dividend_days, stocks.STOCK_DIVIDEND_DAYS_SQL),
     (stocks.stock_dividend_bucketed_join, stocks.STOCK_DIVIDEND_JOIN_SQL),
+    (stocks.stock_yearly_growth, stocks.STOCK_YEARLY_GROWTH_SQL),
     (stocks.stock_price_columns, stocks.STOCK_PRICE_COLUMNS_SQL),
     (stocks.stock_split_by_exchange, stocks.STOCK_SPLIT_BY_EXCHANGE_SQL),
     (tweets.top_hashtags, tweets.TOP_HASHTAGS_SQL),
@@ -85,6 +88,7 @@ CASES = [
     (cells.cells_row_count, cells.CELLS_ROW_COUNT_SQL),
     (cells.cells_export_rows, cells.CELLS_EXPORT_ROWS_SQL),
     (cells.cells_line_items, cells.CELLS_LINE_ITEMS_SQL),
+    (cells.cells_change_feed, cells.CELLS_CHANGE_FEED_SQL),
 ]
 
 
