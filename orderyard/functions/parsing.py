@@ -100,12 +100,16 @@ def valid_orders(df: DataFrame, keep: list[str] | None = None,
                         "valid")
 
 
+def rejection_reason() -> Column:
+    """Why an invalid line was rejected: field_count or bad_value."""
+    return F.when(F.col("field_count") != len(ORDER_LOG_FIELDS),
+                  F.lit("field_count")).otherwise(F.lit("bad_value"))
+
+
 def invalid_orders(df: DataFrame, line: str = "line") -> DataFrame:
     """Lines that fail validation, with ``reason`` field_count or bad_value."""
     parsed = with_order_fields(df, line)
-    reason = F.when(F.col("field_count") != len(ORDER_LOG_FIELDS),
-                    F.lit("field_count")).otherwise(F.lit("bad_value"))
-    return keep_flagged(parsed.withColumn("reason", reason), "valid",
+    return keep_flagged(parsed.withColumn("reason", rejection_reason()), "valid",
                         keep_flag=False)
 
 

@@ -41,6 +41,27 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str],
     return path
 
 
+def write_many_partitions(df: DataFrame, path: str, keys: Sequence[str],
+                          rows_per_file: int = 2_000_000) -> str:
+    """Like :func:`write_partitioned`, for many partitions of few rows each.
+
+    Opening files costs more than their rows there, so the partitions are spread
+    over all shuffle partitions and not merged by size.  A partition with more
+    than ``rows_per_file`` rows is dealt to several files.  ``df`` is read twice
+    and should be a stored table; its keys hold no NULLs.
+    """
+    keys = list(keys)
+    files = df.groupBy(*keys).agg(
+        F.ceil(F.count("*") / F.lit(rows_per_file)).alias("_files"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.join(files, keys).withColumn(
+        "_file", F.pmod(F.xxhash64(*df.columns), "_files"))
+    (spread.repartition(tasks, *keys, "_file").select(*df.columns)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
+    return path
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df``, written to a new shared folder and read back, so that later steps
     start from the files and not from the plan that made them."""

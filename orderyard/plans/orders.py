@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderyard.functions.parsing import (ORDER_LOG_COLUMNS, event_seconds,
-                                         invalid_orders, valid_orders)
+                                         rejection_reason, valid_orders,
+                                         with_order_fields)
 from orderyard.operators import warehouse as wh
 from orderyard.session import configure, new_folder, read_table
 
@@ -59,11 +60,15 @@ def load_hourly_store(log: DataFrame, store_dir: str | None,
     overwrite, and one that had rows but gets none now by emptying it.  So any
     load leaves its partitions as a first load of the same lines would, and
     partitions not loaded are untouched.  Either output may be skipped by
-    passing ``None``; the two writes run as concurrent Spark jobs.
+    passing ``None``.
+
+    The lines are parsed once, into a staged table from which both outputs are
+    written by concurrent jobs.
     """
     spark = log.sparkSession
-    good = valid_orders(log, keep=HOURLY_KEYS)
-    bad = invalid_orders(log).select(
+    staged = parsed_lines(log)
+    good = staged.where("valid").select(*STORE_COLUMNS)
+    bad = staged.where("not valid").select(
         *HOURLY_KEYS, "file_name", "line_no", "line", "reason")
     outputs = [(path, schema, rows) for path, schema, rows in (
         (store_dir, STORE_SCHEMA, good),
@@ -73,13 +78,25 @@ def load_hourly_store(log: DataFrame, store_dir: str | None,
         log, rows, wh.read_store(spark, path, schema)))
         for path, schema, rows in outputs if wh.holds_rows(spark, path, schema)]
     wh.run_concurrently([
-        lambda path=path, rows=rows: wh.write_partitioned(rows, path, HOURLY_KEYS)
+        lambda path=path, rows=rows: wh.write_many_partitions(rows, path, HOURLY_KEYS)
         for path, _, rows in outputs])
     for path, schema, partitions in stale:
         wh.clear_partitions(spark, path, schema, HOURLY_KEYS, partitions)
     return store_dir
 
 
+def parsed_lines(log: DataFrame) -> DataFrame:
+    """Landed lines with their typed fields and ``valid``, written and read back.
+
+    The text and the reason for its rejection are kept of invalid lines only.
+    """
+    invalid = ~F.col("valid")
+    return wh.written(with_order_fields(log).select(
+        *STORE_COLUMNS, "valid", "file_name", "line_no",
+        F.when(invalid, F.col("line")).alias("line"),
+        F.when(invalid, rejection_reason()).alias("reason")), "order_lines")
+
+
 def partitions_left_without_rows(log: DataFrame, rows: DataFrame,
                                  stored: DataFrame) -> list[dict]:
     """Partitions of ``log`` that are stored but get none of ``rows``.
@@ -243,16 +260,16 @@ def daily_sales_export(spark: SparkSession, data_dir: str,
 # Loads and their checks
 
 
-def write_load_totals(spark: SparkSession, store_dir: str,
-                      quarantine_dir: str, totals_dir: str) -> str:
-    """Control totals of the loaded partitions, computed from the store and
-    quarantine as written and kept beside them (replacing the totals of the
-    same partitions on a reload)."""
-    totals = load_totals(read_hourly_store(spark, store_dir),
-                         read_quarantine(spark, quarantine_dir))
-    totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("dt").parquet(totals_dir)
-    return totals_dir
+def write_load_totals(log: DataFrame, store_dir: str, quarantine_dir: str,
+                      totals_dir: str) -> str:
+    """Control totals of the days that ``log`` touches, computed from what the
+    store and quarantine hold of these days and kept beside both, one partition
+    for each day (replacing the totals of the same days on a reload)."""
+    spark = log.sparkSession
+    days = [r[0] for r in log.select("yyyymmdd").distinct().collect()]
+    totals = load_totals(*[rows.where(F.col("yyyymmdd").isin(days)) for rows in (
+        read_hourly_store(spark, store_dir), read_quarantine(spark, quarantine_dir))])
+    return wh.write_partitioned(totals, totals_dir, ["dt"])
 
 
 def order_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,8 +278,9 @@ def order_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     store_dir = new_folder(spark, "order_hourly")
     quarantine_dir = new_folder(spark, "order_quarantine")
-    load_hourly_store(order_log(spark, data_dir), store_dir, quarantine_dir)
-    write_load_totals(spark, store_dir, quarantine_dir,
+    log = order_log(spark, data_dir)
+    load_hourly_store(log, store_dir, quarantine_dir)
+    write_load_totals(log, store_dir, quarantine_dir,
                       new_folder(spark, "order_load_totals"))
     return read_hourly_store(spark, store_dir)
 

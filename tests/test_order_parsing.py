@@ -8,6 +8,7 @@ from decimal import Decimal
 from orderyard.functions.parsing import invalid_orders, valid_orders
 from orderyard.operators import warehouse as wh
 from orderyard.plans import orders
+from orderyard.session import new_folder
 from tests.tables import ORDER_LOG_SCHEMA, PRODUCTS_SCHEMA, write_tables
 
 GOOD = "Sat Mar  9 04:41:07 UTC 2024|20240309|1709959267|31|902|7|4.20|29.40"
@@ -237,3 +238,18 @@ def test_staged_text_keeps_every_date(spark):
     folder = write_tables(spark, {"order_log": (rows, ORDER_LOG_SCHEMA)})
     out = orders.order_multi_format_load(spark, folder).collect()
     assert sorted(r.date for r in out) == sorted(dates)
+
+
+def test_totals_of_a_reloaded_hour_keep_the_other_hours(spark):
+    """Made-up lines: one hour of a day comes again with one order less."""
+    def line(hour, number, text="d|1|1700000000|1|1|2|1.00|2.00"):
+        return (20310705, hour, "f", number, text)
+    log = [line(3, 1), line(3, 2), line(3, 3, "broken"), line(4, 1)]
+    folders = [new_folder(spark, name) for name in ("store", "quarantine", "totals")]
+    for rows in (log, log[1:2]):
+        df = spark.createDataFrame(rows, ORDER_LOG_SCHEMA)
+        orders.load_hourly_store(df, *folders[:2])
+        orders.write_load_totals(df, *folders)
+    totals = spark.read.parquet(folders[2]).select("dt", "hour", "cnt", "qty", "rejected")
+    assert sorted(map(tuple, totals.collect())) == [
+        (20310705, 3, 1, 2, 0), (20310705, 4, 1, 2, 0)]
