@@ -1,32 +1,31 @@
 """Flag orders far above what their customer has spent per order until then.
 
 The stream keeps, for each customer, the number of orders so far and their
-total.  Amounts are whole hundred-thousandths, so sums and comparisons are exact
-however the input is cut into batches.
+total.  Amounts are decimals, so sums and comparisons are exact however the
+input is cut into batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from fractions import Fraction
+from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderyard.functions.parsing import valid_orders
 from orderyard.session import configure
-from orderyard.streaming.orders import (per_batch_sink, read_batches,
-                                        run_to_end, use_rocksdb_state)
+from orderyard.streaming.orders import per_batch_sink, read_batches, run_to_end
 
 LANDED_FILES_SCHEMA = "value string, yyyymmdd int, hour int, file_name string"
 POSITION = ["yyyymmdd", "hour", "file_name", "line_no"]
-AMT_UNITS = 100_000
+AMT_UNITS = 100_000  # whole units in which means are worked out
 
-FLAGGED_UNITS = ("file_name string, line_no int, customerid int, amt bigint,"
-                 " earlier bigint, mean_amt double")
-FLAGGED_SCHEMA = FLAGGED_UNITS.replace("amt bigint", "amt decimal(18,5)", 1)
+FLAGGED_SCHEMA = ("file_name string, line_no int, customerid int,"
+                  " amt decimal(18,5), earlier bigint, mean_amt double")
+TOTALS_SCHEMA = "customerid int, cnt bigint, total decimal(28,5)"
+# Every so many batches the totals of all customers are written, otherwise only
+# what the batch adds to them.
+BATCHES_PER_SNAPSHOT = 10
 
 
 def landed_order_stream(spark: SparkSession, landing_dir: str,
@@ -45,29 +44,43 @@ def landed_order_stream(spark: SparkSession, landing_dir: str,
     return valid_orders(lines, keep=POSITION)
 
 
-def flag_orders(factor: float, min_earlier: int):
-    """State function: judges one customer's new orders, oldest first."""
-    over = Fraction(str(factor))
-
-    def judge(key: tuple, frames: Iterator[pd.DataFrame],
-              state: GroupState) -> Iterator[pd.DataFrame]:
-        count, total = state.get if state.exists else (0, "0")
-        total, flagged = int(total), []
-        orders = pd.concat(list(frames)).sort_values(POSITION)
-        for name, line_no, amt in zip(orders.file_name, orders.line_no,
-                                      orders.units, strict=True):
-            amt = int(amt)
-            # amt > factor * total / count, in whole numbers.
-            if count >= min_earlier and \
-                    amt * count * over.denominator > total * over.numerator:
-                flagged.append((name, line_no, key[0], amt, count,
-                                total / count / AMT_UNITS))
-            count, total = count + 1, total + amt
-        state.update((count, str(total)))
-        if flagged:
-            yield pd.DataFrame(flagged, columns=[
-                "file_name", "line_no", "customerid", "amt", "earlier", "mean_amt"])
-    return judge
+def add_totals(totals: DataFrame) -> DataFrame:
+    """One row per customer from several."""
+    return totals.groupBy("customerid").agg(
+        F.sum("cnt").alias("cnt"), F.sum("total").cast("decimal(28,5)").alias("total"))
+
+
+def totals_before(spark: SparkSession, totals_dir: str, batch_id: int) -> DataFrame:
+    """Orders and their total per customer in all batches before ``batch_id``."""
+    if batch_id == 0:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    snapshot = (batch_id - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+    return add_totals(spark.read.schema(TOTALS_SCHEMA).parquet(
+        *[f"{totals_dir}/batch_id={n}" for n in range(snapshot, batch_id)]))
+
+
+def flag_orders(orders: DataFrame, before: DataFrame, factor: float,
+                min_earlier: int) -> DataFrame:
+    """Orders greater than ``factor`` times the mean of their customer's earlier
+    ones, which are those ``before`` counts and those placed earlier in ``orders``."""
+    earlier = Window.partitionBy("customerid").orderBy(*POSITION) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    known = orders.select(
+        *POSITION[2:], "customerid", "amt", F.count("amt").over(earlier).alias("_cnt"),
+        F.sum("amt").over(earlier).alias("_total")).join(before, "customerid", "left")
+    zero = F.lit(0)
+    judged = known.select(
+        *POSITION[2:], "customerid", "amt",
+        (F.col("_cnt") + F.coalesce("cnt", zero)).alias("earlier"),
+        (F.coalesce("_total", zero) + F.coalesce("total", zero))
+        .cast("decimal(28,5)").alias("total"))
+    return judged.where(
+        (F.col("earlier") >= min_earlier)
+        & (F.col("amt") * F.col("earlier").cast("decimal(12,0)")
+           > F.col("total") * F.lit(Decimal(str(factor))))) \
+        .withColumn("mean_amt", (F.col("total") * AMT_UNITS).cast("double")
+                    / F.col("earlier") / AMT_UNITS) \
+        .drop("total")
 
 
 def stream_unusual_orders(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -81,17 +94,26 @@ def stream_unusual_orders(spark: SparkSession, landing_dir: str, out_dir: str,
     orders count in later means too.  Within a batch orders are taken by landing
     place; batches take files in the order in which they appeared, at most
     ``files_per_batch`` each, so files must appear in landing order.
+
+    Customer totals are kept in the checkpoint folder, by batch, so a replayed
+    batch starts from what the batches before it left.
     """
     configure(spark)
-    use_rocksdb_state(spark)
-    orders = landed_order_stream(spark, landing_dir, files_per_batch).select(
-        *POSITION, "customerid",
-        (F.col("amt") * AMT_UNITS).cast("bigint").alias("units"))
-    flagged = orders.groupBy("customerid").applyInPandasWithState(
-        flag_orders(factor, min_earlier), FLAGGED_UNITS,
-        "count bigint, total string", "append", GroupStateTimeout.NoTimeout)
-    flagged = flagged.withColumn("amt", (
-        F.col("amt").cast("decimal(18,0)") / AMT_UNITS).cast("decimal(18,5)"))
-    run_to_end(flagged.writeStream.outputMode("append").foreachBatch(
-        per_batch_sink(out_dir, lambda batch: batch)), checkpoint_dir)
+    totals_dir = f"{checkpoint_dir}/customer_totals"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        orders = batch.persist()
+        before = totals_before(spark, totals_dir, batch_id)
+        per_batch_sink(out_dir, lambda rows: flag_orders(
+            rows, before, factor, min_earlier))(orders, batch_id)
+        added = orders.groupBy("customerid").agg(
+            F.count("amt").alias("cnt"), F.sum("amt").alias("total"))
+        if batch_id % BATCHES_PER_SNAPSHOT == 0:
+            added = add_totals(added.unionByName(before))
+        per_batch_sink(totals_dir, lambda rows: rows)(added, batch_id)
+        orders.unpersist()
+
+    run_to_end(landed_order_stream(spark, landing_dir, files_per_batch)
+               .select(*POSITION, "customerid", "amt")
+               .writeStream.foreachBatch(sink), checkpoint_dir)
     return read_batches(spark, out_dir, FLAGGED_SCHEMA).drop("batch_id")
