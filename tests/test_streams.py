@@ -7,6 +7,7 @@ import os
 import uuid
 from decimal import Decimal
 
+from orderyard.session import configure
 from orderyard.streaming import db_sink
 from orderyard.streaming import orders as streams
 
@@ -124,3 +125,45 @@ def test_landing_after_restart_has_every_line_once(spark, tmp_path):
     lines = [tuple(r) for r in again.collect()]
     assert len(lines) == 6 * 6
     assert again.where("line LIKE 'Fri%'").distinct().count() == 6 * 5
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
+    landing = land(str(tmp_path / "landing"), files=260, lines=1)
+    out = str(tmp_path / "counts")
+    result = streams.stream_batch_counts(spark, landing, out, str(tmp_path / "ck"))
+    assert result.count() == 260
+    assert [f for f in os.listdir(out) if f.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_after_a_restart_the_rest_is_one_batch(spark, tmp_path):
+    landing = land(str(tmp_path / "landing"), files=40, lines=1)
+    out = str(tmp_path / "totals")
+    result = streams.stream_restart(spark, landing, out, str(tmp_path / "ck"),
+                                    stop_after_batches=1, files_per_batch=1)
+    assert {r.productid: r.cnt for r in result.collect()} == {1: 40}
+    assert len([f for f in os.listdir(out) if f.startswith("batch_id=")]) < 40
+
+
+def test_sliding_windows_keep_each_line_once(spark, tmp_path):
+    landing = land(str(tmp_path / "landing"))
+    out = str(tmp_path / "w")
+    result = streams.stream_window_count(spark, landing, out, str(tmp_path / "ck"))
+    assert [r.cnt for r in result.sort("window_start").collect()] == [10, 20, 30, 20, 10]
+    kept = streams.read_batches(spark, out, "window_start timestamp, cnt bigint")
+    assert [r.cnt for r in kept.collect()] == [10, 10, 10]
+
+
+def test_landed_files_are_listed_by_few_tasks(spark, tmp_path):
+    configure(spark)
+    landing = land(str(tmp_path / "landing"), files=80, lines=1)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list landed files")
+    try:
+        assert "file_name" in spark.read.text(landing).columns
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    tasks = [tracker.getStageInfo(stage).numTasks
+             for job in tracker.getJobIdsForGroup("listing")
+             for stage in tracker.getJobInfo(job).stageIds]
+    assert tasks and sum(tasks) <= 32
