@@ -9,6 +9,9 @@ rows are near copies of each other, of which one stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,23 @@ from orderyard.llm.stash import stash
 from orderyard.session import read_table
 
 
+# Bytes of rows that a Python task gets at a time.  Texts differ too much in size
+# for a fixed number of rows, and both sides hold several copies of each batch.
+BATCH_BYTES = 2 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Let the session hand texts to the Python tasks of ``stage`` in small batches."""
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+    return limited
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier fitted on the labels calls toxic.
 
@@ -30,23 +50,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score(docs, *model, name).filter(F.col(name) < 0.5).drop(name)
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
     items = benchmark_leaks.split_items(read_table(spark, sf_dir, "benchmark"))
     return benchmark_leaks.drop_leaks(docs, items)
 
 
+@in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and count the characters anew."""
     return personal_data.mask_personal_data(docs).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
     return tokens.encode_documents(docs, tokens.tokenizer_model())

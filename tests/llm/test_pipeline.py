@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.tables import write_tables
@@ -39,6 +41,19 @@ def test_documents_stay_unless_a_stage_has_a_reason(spark, labels):
         assert stage(spark, docs, folder).columns == docs.columns
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 2000, 1, 1).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("wort "), 1000).alias("text"),
+        F.lit(0).alias("n_chars"))
+    corpus_pipeline.mask_personal_data(spark, texts, "")
+    largest = texts.mapInArrow(sizes, "size bigint").agg(F.max("size")).first()[0]
+    assert 0 < largest < 2 * corpus_pipeline.BATCH_BYTES
+
+
 def test_no_documents(spark):
     folder = write_tables(spark, {
         "documents": ([], DOCUMENTS), "labels": ([], "doc_id bigint, quality int, toxic int"),
